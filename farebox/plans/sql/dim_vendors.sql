@@ -1,0 +1,5 @@
+SELECT vendor_id,
+       CASE vendor_id WHEN 1 THEN 'Creative Mobile Technologies'
+                      WHEN 2 THEN 'VeriFone Inc.'
+                      WHEN 4 THEN 'Unknown/Other' END AS vendor_name
+FROM (SELECT DISTINCT vendor_id FROM fact_trips)
