@@ -81,7 +81,7 @@ def freshness(
 
 def age_hours(as_of, newest):
     """Fractional hours from ``newest`` to ``as_of`` (both wall-clock, no zone)."""
-    micros = F.timestampdiff("MICROSECOND", newest, as_of)
+    micros = F.timestamp_diff("MICROSECOND", newest, as_of)
     return micros.cast("double") / F.lit(3_600_000_000.0)
 
 

@@ -7,13 +7,25 @@ shared checkpoint folder and return a scan of what they wrote.
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farebox import schemas as S
+from farebox.operators.aggregate import high_water_mark, row_counts
+from farebox.operators.incremental import read_partitioned, write_partitioned
+from farebox.plans import audits as A
 from farebox.plans import models as M
+from farebox.plans import reports as R
+from farebox.plans.build import build_models, payment_codes_ok
 from farebox.plans.inputs import Sources, read_sources
-from farebox.sources.tables import new_run_dir, store
-from farebox.operators.incremental import read_partitioned, write_partitioned
+from farebox.sources.raw_load import green_rejects
+from farebox.sources.tables import new_run_dir, read_table, store, table_path, write_parquet
+
+# Moment at which source freshness is judged by default: the first instant
+# after the last monthly file of the yellow service.
+FRESHNESS_AS_OF = datetime(2019, 8, 1)
 
 
 # ------------------------------------------------------------ lazy model chain
@@ -92,3 +104,174 @@ def monthly_zone_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = read_sources(spark, tables_dir)
     run = new_run_dir(spark, "monthly_zone_revenue")
     return store(M.zone_revenue_mart(fact(src)), f"{run}/monthly_zone_revenue")
+
+
+# ------------------------------------------------------------ lookups and lake
+
+
+def seed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the typed zone and payment lookups; payment codes must be unique and set."""
+    src = read_sources(spark, tables_dir)
+    run = new_run_dir(spark, "seed_load")
+    payments = store(src.payment_lookup, f"{run}/payment_lookup")
+    if not payment_codes_ok(payments):
+        raise ValueError("payment lookup has NULL or repeated payment_type codes")
+    return store(src.zone_lookup, f"{run}/zone_lookup")
+
+
+def lake_location_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue per pickup location id and service from every raw lake row,
+    written as a Parquet report that replaces earlier output."""
+    green = spark.read.schema(S.GREEN_LAKE).parquet(table_path(tables_dir, "green_trips"))
+    yellow = spark.read.schema(S.YELLOW_LAKE).parquet(table_path(tables_dir, "yellow_trips"))
+    green = green.withColumn("source_file", F.lit(None).cast("string"))
+    yellow = yellow.withColumn("source_file", F.lit(None).cast("string"))
+    run = new_run_dir(spark, "lake_location_revenue")
+    report = R.lake_location_revenue(green, yellow)
+    write_parquet(report, f"{run}/monthly_location_revenue")
+    return spark.read.parquet(f"{run}/monthly_location_revenue")
+
+
+def pending_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manifest months whose converted object is not yet in the lake listing."""
+    spans = {k: (date.fromisoformat(a), date.fromisoformat(b)) for k, (a, b) in S.LAKE_MANIFEST.items()}
+    listing = read_table(spark, tables_dir, "lake_objects")
+    return A.pending_months(A.manifest(spark, spans), listing)
+
+
+def load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw green rows a typed load skips, with the file and first failing column."""
+    return green_rejects(read_sources(spark, tables_dir).green)
+
+
+def raw_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the raw green (typed load) and raw yellow tables."""
+    src = read_sources(spark, tables_dir)
+    return row_counts({"green_tripdata": src.green_loaded, "yellow_tripdata": src.yellow})
+
+
+def source_freshness(spark: SparkSession, tables_dir: str, as_of: datetime = FRESHNESS_AS_OF) -> DataFrame:
+    """How old each source's newest raw pickup is at ``as_of``: pass, warn or error."""
+    src = read_sources(spark, tables_dir)
+    return A.source_freshness(src.green, src.yellow, as_of)
+
+
+# ------------------------------------------------------------ audits
+
+
+def dedup_loss_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source file: rejected, vendor-less and staged rows and distinct trip keys."""
+    src = read_sources(spark, tables_dir)
+    return A.dedup_loss_by_file(src.green, src.yellow)
+
+
+def late_rows_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source file: pickups before or after the file's own month, or unreadable."""
+    src = read_sources(spark, tables_dir)
+    return A.late_rows_by_file(src.green, src.yellow)
+
+
+def duplicate_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source file: whole-row repeats."""
+    src = read_sources(spark, tables_dir)
+    return A.duplicate_raw_rows(src.green, src.yellow)
+
+
+def approx_distinct_trip_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct trip keys per service and pickup month of the staged rows."""
+    return A.approx_distinct_trip_keys(unioned(read_sources(spark, tables_dir)))
+
+
+def zone_relationship_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact trips whose pickup or dropoff zone id has no zone dimension row."""
+    src = read_sources(spark, tables_dir)
+    return A.zone_relationship_orphans(fact(src), M.dim_zones(src.zone_lookup))
+
+
+def unmapped_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact trips per service with a vendor, payment or zone code missing from its lookup."""
+    src = read_sources(spark, tables_dir)
+    return A.unmapped_codes(fact(src), src.payment_lookup, src.zone_lookup)
+
+
+def zone_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone names shared by several ids, whose revenue the name-keyed mart merges."""
+    src = read_sources(spark, tables_dir)
+    return A.zone_name_collisions(src.zone_lookup, fact(src))
+
+
+def pickup_high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest pickup in the trip fact, the mark for the next incremental load."""
+    return high_water_mark(fact(read_sources(spark, tables_dir)), "pickup_datetime")
+
+
+# ------------------------------------------------------------ fact reports
+
+
+def monthly_dropoff_zone_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue per dropoff zone name and service."""
+    return R.monthly_dropoff_zone_revenue(fact(read_sources(spark, tables_dir)))
+
+
+def monthly_borough_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue per pickup borough and service."""
+    return R.monthly_borough_revenue(fact(read_sources(spark, tables_dir)))
+
+
+def monthly_vendor_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly trips and revenue per vendor and service with vendor names."""
+    src = read_sources(spark, tables_dir)
+    run = new_run_dir(spark, "monthly_vendor_revenue")
+    stored = store_fact(spark, fact(src), f"{run}/fact_trips")
+    return R.monthly_vendor_revenue(stored, M.dim_vendors(stored))
+
+
+def monthly_payment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly trips, tips and revenue per payment type and service."""
+    return R.monthly_payment_mix(fact(read_sources(spark, tables_dir)))
+
+
+def zone_pair_trip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, duration and revenue per pickup-dropoff zone pair and month."""
+    return R.zone_pair_trip_counts(fact(read_sources(spark, tables_dir)))
+
+
+def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The zone revenue mart reconciled with the fact per month and service."""
+    src = read_sources(spark, tables_dir)
+    run = new_run_dir(spark, "revenue_reconciliation")
+    stored = store_fact(spark, fact(src), f"{run}/fact_trips")
+    return R.revenue_reconciliation(stored, M.zone_revenue_mart(stored))
+
+
+def report_gap_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw lake report against the modelled fact per month and service."""
+    src = read_sources(spark, tables_dir)
+    return R.report_gap_by_month(src.green, src.yellow, fact(src))
+
+
+# ------------------------------------------------------------ builds
+
+
+def transform_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build and store every relation, run the data tests, report rows per relation."""
+    src = read_sources(spark, tables_dir)
+    run = new_run_dir(spark, "transform_build")
+    build = build_models(spark, src, run)
+    write_parquet(build.data_tests(), f"{run}/data_tests")
+    return build.row_counts()
+
+
+def transform_build_dev(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full build on January 2019 pickups only, rows per relation."""
+    src = read_sources(spark, tables_dir)
+    run = new_run_dir(spark, "transform_build_dev")
+    return build_models(spark, src, run, window=M.DEV_WINDOW).row_counts()
+
+
+def data_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pass or fail and a failure count for each declared data test of the build."""
+    src = read_sources(spark, tables_dir)
+    run = new_run_dir(spark, "data_tests")
+    build = build_models(spark, src, run)
+    return store(build.data_tests(), f"{run}/data_tests")

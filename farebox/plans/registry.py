@@ -5,12 +5,39 @@ from __future__ import annotations
 from farebox.plans import jobs
 
 QUERIES = {
-    "stg_green_trips": jobs.stg_green_trips,
-    "stg_yellow_trips": jobs.stg_yellow_trips,
-    "trips_unioned": jobs.trips_unioned,
-    "trips_deduplicated": jobs.trips_deduplicated,
-    "dim_zones": jobs.dim_zones,
-    "fact_trips": jobs.fact_trips,
-    "dim_vendors": jobs.dim_vendors,
-    "monthly_zone_revenue": jobs.monthly_zone_revenue,
+    name: getattr(jobs, name)
+    for name in (
+        "stg_green_trips",
+        "stg_yellow_trips",
+        "trips_unioned",
+        "trips_deduplicated",
+        "dim_zones",
+        "fact_trips",
+        "dim_vendors",
+        "monthly_zone_revenue",
+        "seed_load",
+        "lake_location_revenue",
+        "pending_months",
+        "load_rejects",
+        "raw_row_counts",
+        "source_freshness",
+        "dedup_loss_by_file",
+        "late_rows_by_file",
+        "duplicate_raw_rows",
+        "approx_distinct_trip_keys",
+        "zone_relationship_orphans",
+        "unmapped_codes",
+        "zone_name_collisions",
+        "pickup_high_water_mark",
+        "monthly_dropoff_zone_revenue",
+        "monthly_borough_revenue",
+        "monthly_vendor_revenue",
+        "monthly_payment_mix",
+        "zone_pair_trip_counts",
+        "revenue_reconciliation",
+        "report_gap_by_month",
+        "transform_build",
+        "transform_build_dev",
+        "data_tests",
+    )
 }

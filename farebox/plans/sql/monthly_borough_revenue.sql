@@ -1,0 +1,9 @@
+SELECT pickup_borough,
+       CAST(date_trunc('month', pickup_datetime) AS DATE) AS revenue_month,
+       service_type,
+       count(*) AS trips,
+       sum(fare_amount) AS revenue_monthly_fare,
+       sum(tip_amount) AS revenue_monthly_tip_amount,
+       sum(total_amount) AS revenue_monthly_total_amount
+FROM fact_trips
+GROUP BY 1, 2, 3

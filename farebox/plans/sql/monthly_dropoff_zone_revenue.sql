@@ -1,0 +1,9 @@
+SELECT coalesce(dropoff_zone, 'Unknown Zone') AS dropoff_zone,
+       CAST(date_trunc('month', pickup_datetime) AS DATE) AS revenue_month,
+       service_type,
+       count(*) AS trips,
+       sum(fare_amount) AS revenue_monthly_fare,
+       sum(total_amount) AS revenue_monthly_total_amount,
+       avg(trip_duration_minutes) AS avg_trip_duration_minutes
+FROM fact_trips
+GROUP BY 1, 2, 3

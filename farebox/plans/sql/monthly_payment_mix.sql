@@ -1,0 +1,12 @@
+, mix AS (
+    SELECT payment_type,
+           max(payment_type_description) AS payment_type_description,
+           CAST(date_trunc('month', pickup_datetime) AS DATE) AS revenue_month,
+           service_type,
+           count(*) AS trips,
+           sum(tip_amount) AS revenue_monthly_tip_amount,
+           sum(total_amount) AS revenue_monthly_total_amount
+    FROM fact_trips
+    GROUP BY payment_type, revenue_month, service_type
+)
+SELECT *, trips / sum(trips) OVER (PARTITION BY revenue_month, service_type) AS trip_share FROM mix

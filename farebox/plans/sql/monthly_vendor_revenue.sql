@@ -1,0 +1,11 @@
+SELECT vendor_id,
+       CASE vendor_id WHEN 1 THEN 'Creative Mobile Technologies'
+                      WHEN 2 THEN 'VeriFone Inc.'
+                      WHEN 4 THEN 'Unknown/Other' END AS vendor_name,
+       CAST(date_trunc('month', pickup_datetime) AS DATE) AS revenue_month,
+       service_type,
+       count(*) AS trips,
+       sum(total_amount) AS revenue_monthly_total_amount,
+       avg(trip_distance) AS avg_trip_distance
+FROM fact_trips
+GROUP BY 1, 2, 3, 4

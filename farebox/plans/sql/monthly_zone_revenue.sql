@@ -1,17 +1 @@
-SELECT
-    coalesce(pickup_zone, 'Unknown Zone') AS pickup_zone,
-    CAST(date_trunc('month', pickup_datetime) AS DATE) AS revenue_month,
-    service_type,
-    sum(fare_amount) AS revenue_monthly_fare,
-    sum(extra) AS revenue_monthly_extra,
-    sum(mta_tax) AS revenue_monthly_mta_tax,
-    sum(tip_amount) AS revenue_monthly_tip_amount,
-    sum(tolls_amount) AS revenue_monthly_tolls_amount,
-    sum(ehail_fee) AS revenue_monthly_ehail_fee,
-    sum(improvement_surcharge) AS revenue_monthly_improvement_surcharge,
-    sum(total_amount) AS revenue_monthly_total_amount,
-    count(*) AS total_monthly_trips,
-    avg(passenger_count) AS avg_monthly_passenger_count,
-    avg(trip_distance) AS avg_monthly_trip_distance
-FROM fact_trips
-GROUP BY 1, 2, 3
+SELECT * FROM monthly_zone_revenue

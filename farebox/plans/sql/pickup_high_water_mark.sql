@@ -1,0 +1 @@
+SELECT max(pickup_datetime) AS high_water_mark FROM fact_trips

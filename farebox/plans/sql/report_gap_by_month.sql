@@ -1,0 +1,22 @@
+, raw_month AS (
+    SELECT CAST(date_trunc('month', pickup) AS DATE) AS revenue_month,
+           CASE service_type WHEN 'green' THEN 'Green' ELSE 'Yellow' END AS service_type,
+           count(*) AS raw_trips, sum(total_amount) AS raw_total_amount
+    FROM lake_rows GROUP BY 1, 2
+),
+fact_month AS (
+    SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS revenue_month, service_type,
+           count(*) AS fact_trips_count, CAST(sum(total_amount) AS DECIMAL(38,3)) AS fact_total_amount
+    FROM fact_trips GROUP BY 1, 2
+)
+SELECT coalesce(r.revenue_month, f.revenue_month) AS revenue_month,
+       coalesce(r.service_type, f.service_type) AS service_type,
+       coalesce(r.raw_trips, 0) AS raw_trips,
+       r.raw_total_amount,
+       coalesce(f.fact_trips_count, 0) AS fact_trips_count,
+       f.fact_total_amount,
+       coalesce(r.raw_trips, 0) - coalesce(f.fact_trips_count, 0) AS gap_trips,
+       r.raw_total_amount - CAST(f.fact_total_amount AS DOUBLE) AS gap_amount
+FROM raw_month r
+FULL OUTER JOIN fact_month f
+  ON r.revenue_month IS NOT DISTINCT FROM f.revenue_month AND r.service_type = f.service_type

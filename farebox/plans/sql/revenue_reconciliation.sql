@@ -1,0 +1,16 @@
+, fact_month AS (
+    SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS revenue_month, service_type,
+           count(*) AS fact_trips_count, CAST(sum(total_amount) AS DECIMAL(38,3)) AS fact_total_amount
+    FROM fact_trips GROUP BY 1, 2
+),
+mart_month AS (
+    SELECT revenue_month, service_type,
+           sum(total_monthly_trips) AS mart_trips_count,
+           CAST(sum(revenue_monthly_total_amount) AS DECIMAL(38,3)) AS mart_total_amount
+    FROM monthly_zone_revenue GROUP BY 1, 2
+)
+SELECT f.revenue_month, f.service_type, f.fact_trips_count, m.mart_trips_count,
+       f.fact_total_amount, m.mart_total_amount,
+       f.fact_total_amount - m.mart_total_amount AS difference
+FROM fact_month f
+LEFT JOIN mart_month m ON f.revenue_month = m.revenue_month AND f.service_type = m.service_type

@@ -1,0 +1,10 @@
+SELECT 'zone_lookup' AS relation, count(*) AS row_count FROM taxi_zones
+UNION ALL SELECT 'payment_lookup', count(*) FROM payment_types
+UNION ALL SELECT 'stg_green', count(*) FROM stg_green
+UNION ALL SELECT 'stg_yellow', count(*) FROM stg_yellow
+UNION ALL SELECT 'trips_unioned', count(*) FROM trips_unioned
+UNION ALL SELECT 'trips', count(*) FROM trips
+UNION ALL SELECT 'dim_zones', count(*) FROM dim_zones
+UNION ALL SELECT 'fact_trips', count(*) FROM fact_trips
+UNION ALL SELECT 'dim_vendors', count(DISTINCT vendor_id) + max(CASE WHEN vendor_id IS NULL THEN 1 ELSE 0 END) FROM fact_trips
+UNION ALL SELECT 'monthly_zone_revenue', count(*) FROM monthly_zone_revenue

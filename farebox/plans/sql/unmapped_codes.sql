@@ -1,0 +1,14 @@
+, codes AS (
+    SELECT 'vendor' AS code_kind, vendor_id AS code, service_type FROM fact_trips
+    WHERE vendor_id NOT IN (1, 2, 4)
+    UNION ALL
+    SELECT 'payment_type', payment_type, service_type FROM fact_trips
+    WHERE payment_type NOT IN (SELECT payment_type FROM payment_types)
+    UNION ALL
+    SELECT 'pickup_zone', pickup_location_id, service_type FROM fact_trips
+    WHERE pickup_location_id NOT IN (SELECT locationid FROM taxi_zones)
+    UNION ALL
+    SELECT 'dropoff_zone', dropoff_location_id, service_type FROM fact_trips
+    WHERE dropoff_location_id NOT IN (SELECT locationid FROM taxi_zones)
+)
+SELECT code_kind, code, service_type, count(*) AS trips FROM codes GROUP BY ALL

@@ -1,0 +1,11 @@
+, shared AS (
+    SELECT zone,
+           list_sort(list(CAST(locationid AS INTEGER))) AS location_ids,
+           list_sort(list(DISTINCT borough)) AS boroughs
+    FROM taxi_zones
+    GROUP BY zone
+    HAVING count(*) >= 2
+)
+SELECT s.zone, s.location_ids, s.boroughs,
+       (SELECT count(*) FROM fact_trips f WHERE list_contains(s.location_ids, f.pickup_location_id)) AS fact_trips_count
+FROM shared s

@@ -1,0 +1,7 @@
+SELECT pickup_location_id, dropoff_location_id,
+       CAST(date_trunc('month', pickup_datetime) AS DATE) AS revenue_month,
+       count(*) AS trips,
+       avg(trip_duration_minutes) AS avg_trip_duration_minutes,
+       sum(total_amount) AS revenue_total_amount
+FROM fact_trips
+GROUP BY 1, 2, 3

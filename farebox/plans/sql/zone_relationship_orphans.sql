@@ -1,0 +1,9 @@
+SELECT trip_id, 'pickup' AS role, pickup_location_id AS location_id
+FROM fact_trips
+WHERE pickup_location_id IS NOT NULL
+  AND pickup_location_id NOT IN (SELECT location_id FROM dim_zones)
+UNION ALL
+SELECT trip_id, 'dropoff', dropoff_location_id
+FROM fact_trips
+WHERE dropoff_location_id IS NOT NULL
+  AND dropoff_location_id NOT IN (SELECT location_id FROM dim_zones)

@@ -193,3 +193,9 @@ FACT_CONTRACT = struct(
 
 DIM_ZONES = struct("location_id int, borough string, zone string, service_zone string")
 DIM_VENDORS = struct("vendor_id int, vendor_name string")
+
+# Monthly source files the lake should hold: service -> (first month, last month).
+LAKE_MANIFEST = {
+    "green": ("2019-01-01", "2020-12-01"),
+    "yellow": ("2019-01-01", "2019-07-01"),
+}
