@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from farebox import schemas as S
 from farebox.operators.aggregate import high_water_mark, row_counts
-from farebox.operators.incremental import read_partitioned, write_partitioned
+from farebox.operators.incremental import read_partitioned, table_exists, write_partitioned
 from farebox.plans import audits as A
+from farebox.plans import backfill as B
 from farebox.plans import models as M
 from farebox.plans import reports as R
 from farebox.plans.build import build_models, payment_codes_ok
@@ -32,11 +33,11 @@ FRESHNESS_AS_OF = datetime(2019, 8, 1)
 
 
 def staged_green(src: Sources, window=None) -> DataFrame:
-    return M.stg_green(src.green_loaded, window)
+    return M.stg_green(src.green_loaded, window).select(*S.STAGED_GREEN.fieldNames())
 
 
 def staged_yellow(src: Sources, window=None) -> DataFrame:
-    return M.stg_yellow(src.yellow, window)
+    return M.stg_yellow(src.yellow, window).select(*S.STAGED_YELLOW.fieldNames())
 
 
 def unioned(src: Sources, window=None) -> DataFrame:
@@ -275,3 +276,26 @@ def data_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "data_tests")
     build = build_models(spark, src, run)
     return store(build.data_tests(), f"{run}/data_tests")
+
+
+# ------------------------------------------------------------ incremental
+
+
+def monthly_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill the stored fact with one incremental run per source-file month."""
+    src = read_sources(spark, tables_dir)
+    run = new_run_dir(spark, "monthly_backfill")
+    fact_path = f"{run}/fact_trips"
+    B.monthly_backfill(
+        spark, src.green, src.yellow, src.payment_lookup, M.dim_zones(src.zone_lookup),
+        fact_path, f"{run}/batches",
+    )
+    if not table_exists(spark, fact_path):
+        return spark.createDataFrame([], S.FACT_CONTRACT)
+    return read_partitioned(spark, fact_path, S.FACT_CONTRACT.fieldNames())
+
+
+def high_water_mark_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source file: trips the month-by-month backfill loads and loses to the mark."""
+    src = read_sources(spark, tables_dir)
+    return B.high_water_mark_losses(src.green, src.yellow, src.payment_lookup)

@@ -32,12 +32,17 @@ DEV_WINDOW = (datetime(2019, 1, 1), datetime(2019, 2, 1))
 _MONEY_COLUMNS = ("trip_distance", *S.CHARGES)
 
 
-def stg_green(raw: DataFrame, window: tuple[datetime, datetime] | None = None) -> DataFrame:
+def stg_green(
+    raw: DataFrame,
+    window: tuple[datetime, datetime] | None = None,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
     """Stage typed raw green rows (as a typed load keeps them).
 
     Rows with no vendor are dropped.  Ids and passenger count are strict int
     casts; rate code, trip type and payment type are NULL unless a whole
     number in int range.  Distance and charges are rounded to three decimals.
+    ``keep`` names raw columns carried along after the staged ones.
     """
     df = require(raw, "VendorID")
     cols = {
@@ -53,12 +58,17 @@ def stg_green(raw: DataFrame, window: tuple[datetime, datetime] | None = None) -
         "trip_type": whole_int_or_null("trip_type"),
         **{c: money(c) for c in S.CHARGES},
         "payment_type": whole_int_or_null("payment_type"),
+        **{c: F.col(c) for c in keep},
     }
-    out = conform(df, cols).select(*S.STAGED_GREEN.fieldNames())
+    out = conform(df, cols)
     return time_window(out, "pickup_datetime", *window) if window else out
 
 
-def stg_yellow(raw: DataFrame, window: tuple[datetime, datetime] | None = None) -> DataFrame:
+def stg_yellow(
+    raw: DataFrame,
+    window: tuple[datetime, datetime] | None = None,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
     """Stage raw yellow rows: epoch-nanosecond times become wall-clock timestamps.
 
     Rows with no vendor are dropped; codes are strict int casts (an
@@ -77,46 +87,58 @@ def stg_yellow(raw: DataFrame, window: tuple[datetime, datetime] | None = None)
         "trip_distance": money("trip_distance"),
         **{c: money(c) for c in S.CHARGES if c != "ehail_fee"},
         "payment_type": strict_int("payment_type"),
+        **{c: F.col(c) for c in keep},
     }
-    out = conform(df, cols).select(*S.STAGED_YELLOW.fieldNames())
+    out = conform(df, cols)
     return time_window(out, "pickup_datetime", *window) if window else out
 
 
-def trips_unioned(green: DataFrame, yellow: DataFrame) -> DataFrame:
+def trips_unioned(green: DataFrame, yellow: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Staged green and yellow trips in one schema, labelled Green / Yellow.
 
     Yellow rows get trip type 1 and an e-hail fee of 0; green NULLs stay NULL.
-    Duplicates are kept.
+    Duplicates are kept.  ``keep`` names extra columns both inputs carry.
     """
-    columns = [c for c in S.UNIONED.fieldNames() if c != "service_type"]
+    columns = [c for c in S.UNIONED.fieldNames() if c != "service_type"] + list(keep)
     defaults = {
         "Yellow": {
             "trip_type": F.lit(1).cast(T.IntegerType()),
             "ehail_fee": F.lit(0).cast(S.MONEY),
         }
     }
-    return union_sources({"Green": green, "Yellow": yellow}, columns, defaults)
+    out = union_sources({"Green": green, "Yellow": yellow}, columns, defaults)
+    return out.select(*S.UNIONED.fieldNames(), *keep)
 
 
-def trips_deduplicated(unioned: DataFrame, payments: DataFrame) -> DataFrame:
+def trips_deduplicated(
+    unioned: DataFrame,
+    payments: DataFrame,
+    group_by: tuple[str, ...] = (),
+    carry: tuple[str, ...] = (),
+) -> DataFrame:
     """Key each trip, label its payment type and keep one row per trip key.
 
     The survivor of a (vendor, pickup second, pickup zone, service) group has
     the earliest dropoff (NULL last); remaining ties go to the row smallest in
     the other output columns.  ``trip_id`` is the MD5 surrogate of the key.
+    ``group_by`` adds key columns (such as a batch); ``carry`` names extra
+    columns kept from the survivor, which also break any remaining tie.
+    The key is hashed after deduplication, so only survivors pay for it.
     """
-    keyed = unioned.withColumn("trip_id", surrogate_key(*S.TRIP_KEY))
     labelled = lookup(
-        keyed,
+        unioned,
         payments,
         key="payment_type",
         dim_key="payment_type",
         label="description",
         out="payment_type_description",
     )
-    ordered = labelled.select(*S.TRIPS.fieldNames())
-    tiebreak = [c for c in S.TRIPS.fieldNames() if c not in (*S.TRIP_KEY, "trip_id", "dropoff_datetime")]
-    return keep_first(ordered, list(S.TRIP_KEY), ["dropoff_datetime"], tiebreak)
+    columns = [c for c in S.TRIPS.fieldNames() if c != "trip_id"]
+    ordered = labelled.select(*columns, *group_by, *carry)
+    tiebreak = [c for c in columns if c not in (*S.TRIP_KEY, "dropoff_datetime")] + list(carry)
+    survivors = keep_first(ordered, [*S.TRIP_KEY, *group_by], ["dropoff_datetime"], tiebreak)
+    keyed = survivors.withColumn("trip_id", surrogate_key(*S.TRIP_KEY))
+    return keyed.select(*S.TRIPS.fieldNames(), *group_by, *carry)
 
 
 def dim_zones(zone_lookup: DataFrame) -> DataFrame:

@@ -39,5 +39,7 @@ QUERIES = {
         "transform_build",
         "transform_build_dev",
         "data_tests",
+        "monthly_backfill",
+        "high_water_mark_losses",
     )
 }

@@ -1,0 +1,26 @@
+, loaded AS (
+    SELECT s.*
+    FROM batch_survivors s JOIN batch_marks m USING (batch_month)
+    WHERE m.mark_before IS NULL OR s.pickup_datetime > m.mark_before
+)
+SELECT
+    md5(concat_ws('-',
+        coalesce(CAST(t.vendor_id AS VARCHAR), '_dbt_utils_surrogate_key_null_'),
+        coalesce(CAST(t.pickup_datetime AS VARCHAR), '_dbt_utils_surrogate_key_null_'),
+        coalesce(CAST(t.pickup_location_id AS VARCHAR), '_dbt_utils_surrogate_key_null_'),
+        coalesce(t.service_type, '_dbt_utils_surrogate_key_null_'))) AS trip_id,
+    t.vendor_id, t.service_type, t.rate_code_id,
+    t.pickup_location_id, pz.borough AS pickup_borough, pz.zone AS pickup_zone,
+    t.dropoff_location_id, dz.borough AS dropoff_borough, dz.zone AS dropoff_zone,
+    t.pickup_datetime, t.dropoff_datetime, t.store_and_fwd_flag, t.passenger_count,
+    t.trip_distance, t.trip_type,
+    date_diff('minute', date_trunc('minute', t.pickup_datetime),
+              date_trunc('minute', t.dropoff_datetime)) AS trip_duration_minutes,
+    t.fare_amount, t.extra, t.mta_tax, t.tip_amount, t.tolls_amount, t.ehail_fee,
+    t.improvement_surcharge, t.total_amount,
+    coalesce(t.payment_type, 0) AS payment_type,
+    coalesce(pt.description, 'Unknown') AS payment_type_description
+FROM loaded t
+LEFT JOIN payment_types pt ON coalesce(t.payment_type, 0) = pt.payment_type
+LEFT JOIN dim_zones pz ON t.pickup_location_id = pz.location_id
+LEFT JOIN dim_zones dz ON t.dropoff_location_id = dz.location_id

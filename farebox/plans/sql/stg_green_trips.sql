@@ -1 +1 @@
-SELECT * FROM stg_green
+SELECT * EXCLUDE (source_file) FROM stg_green

@@ -1 +1 @@
-SELECT * FROM stg_yellow
+SELECT * EXCLUDE (source_file) FROM stg_yellow

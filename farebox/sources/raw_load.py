@@ -115,9 +115,13 @@ def split_rejects(
     return loaded, rejected
 
 
-def load_green(df: DataFrame) -> DataFrame:
-    """Rows of raw green data that a typed load keeps, as the typed raw table."""
-    return split_rejects(df)[0]
+def load_green(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of raw green data that a typed load keeps, as the typed raw table.
+
+    ``keep`` names input columns (such as ``source_file``) to carry along.
+    """
+    marked = typed_with_reasons(df, keep=keep)
+    return marked.where(F.col(REJECT_COLUMN).isNull()).select(*GREEN_RAW.fieldNames(), *keep)
 
 
 def green_rejects(df: DataFrame) -> DataFrame:
