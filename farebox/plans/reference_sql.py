@@ -26,11 +26,19 @@ def available() -> list[str]:
     return sorted(n for n in names if n != _PREFIX)
 
 
+def model_steps() -> str:
+    """The shared ``WITH`` list of named trip-model steps."""
+    return _read(_PREFIX).rstrip()
+
+
+def with_model_steps(body: str) -> str:
+    """Complete SQL: the model steps followed by a query body."""
+    return f"{model_steps()}\n{body.strip()}\n"
+
+
 def reference_sql(name: str) -> str:
     """Complete DuckDB SQL for query ``name``."""
-    body = _read(name).strip()
-    prefix = _read(_PREFIX).rstrip()
-    return f"{prefix}\n{body}\n"
+    return with_model_steps(_read(name))
 
 
 def all_reference_sql() -> dict[str, str]:
