@@ -24,13 +24,18 @@ def _col(c: str | Column) -> Column:
 def ns_to_timestamp(c: str | Column) -> Column:
     """Epoch nanoseconds to the wall-clock timestamp, floored to the microsecond.
 
-    Exact arithmetic only: a double division gets the microsecond wrong for
-    many sub-second values.
+    Exact 64-bit integer arithmetic: ``(ns - pmod(ns, 1000)) div 1000`` is the
+    floor in microseconds, where a double division gets many sub-second values
+    wrong.
     """
-    ns = _col(c)
-    # ns - pmod(ns, 1000) is a multiple of 1000, so the decimal quotient is exact.
-    floored = (ns - F.pmod(ns, F.lit(1000))).cast(T.DecimalType(20, 0))
-    micros = (floored / F.lit(1000)).cast(T.LongType())
+    if isinstance(c, str):
+        ns = f"`{c}`"
+        micros = F.expr(f"({ns} - pmod({ns}, 1000L)) div 1000L")
+    else:
+        # A computed column has no name to use in an expression string; the
+        # multiple of 1000 divides exactly as a decimal.
+        floored = (c - F.pmod(c, F.lit(1000))).cast(T.DecimalType(20, 0))
+        micros = (floored / F.lit(1000)).cast(T.LongType())
     return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH_NTZ))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.sources.raw_load import load_green
 from farebox.sources.seeds import payment_lookup, zone_lookup
-from farebox.sources.tables import read_table
+from farebox.sources.tables import read_table, widen
 
 
 @dataclass(frozen=True)
@@ -35,10 +35,14 @@ class Sources:
 
 
 def read_sources(spark: SparkSession, tables_dir: str) -> Sources:
-    """Scan ``green_trips``, ``yellow_trips``, ``taxi_zones`` and ``payment_types``."""
+    """Scan ``green_trips``, ``yellow_trips``, ``taxi_zones`` and ``payment_types``.
+
+    The trip tables are widened to the cluster's cores when their files split
+    into fewer tasks (see ``widen``).
+    """
     return Sources(
-        green=read_table(spark, tables_dir, "green_trips"),
-        yellow=read_table(spark, tables_dir, "yellow_trips"),
+        green=widen(read_table(spark, tables_dir, "green_trips")),
+        yellow=widen(read_table(spark, tables_dir, "yellow_trips")),
         zones=read_table(spark, tables_dir, "taxi_zones"),
         payments=read_table(spark, tables_dir, "payment_types"),
     )

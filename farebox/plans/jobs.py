@@ -22,7 +22,7 @@ from farebox.plans import reports as R
 from farebox.plans.build import build_models, payment_codes_ok
 from farebox.plans.inputs import Sources, read_sources
 from farebox.sources.raw_load import green_rejects
-from farebox.sources.tables import new_run_dir, read_table, store, table_path, write_parquet
+from farebox.sources.tables import new_run_dir, read_table, store, table_path, widen, write_parquet
 
 # Moment at which source freshness is judged by default: the first instant
 # after the last monthly file of the yellow service.
@@ -123,8 +123,8 @@ def seed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lake_location_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly revenue per pickup location id and service from every raw lake row,
     written as a Parquet report that replaces earlier output."""
-    green = spark.read.schema(S.GREEN_LAKE).parquet(table_path(tables_dir, "green_trips"))
-    yellow = spark.read.schema(S.YELLOW_LAKE).parquet(table_path(tables_dir, "yellow_trips"))
+    green = widen(spark.read.schema(S.GREEN_LAKE).parquet(table_path(tables_dir, "green_trips")))
+    yellow = widen(spark.read.schema(S.YELLOW_LAKE).parquet(table_path(tables_dir, "yellow_trips")))
     green = green.withColumn("source_file", F.lit(None).cast("string"))
     yellow = yellow.withColumn("source_file", F.lit(None).cast("string"))
     run = new_run_dir(spark, "lake_location_revenue")

@@ -1,13 +1 @@
-, manifest AS (
-    SELECT service_type,
-           CAST(year(m) AS INTEGER) AS year,
-           CAST(month(m) AS INTEGER) AS month,
-           printf('%s/%s_tripdata_%04d-%02d.parquet', service_type, service_type, year(m), month(m)) AS object_key
-    FROM (
-        SELECT 'green' AS service_type,
-               unnest(generate_series(DATE '2019-01-01', DATE '2020-12-01', INTERVAL 1 MONTH)) AS m
-        UNION ALL
-        SELECT 'yellow', unnest(generate_series(DATE '2019-01-01', DATE '2019-07-01', INTERVAL 1 MONTH))
-    )
-)
-SELECT * FROM manifest WHERE object_key NOT IN (SELECT key FROM lake_objects)
+SELECT * FROM lake_manifest WHERE object_key NOT IN (SELECT key FROM lake_objects)
