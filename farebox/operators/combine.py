@@ -30,3 +30,15 @@ def union_sources(
     if out is None:
         raise ValueError("union_sources needs at least one source")
     return out
+
+
+def union_common(
+    sources: Mapping[str, DataFrame],
+    columns: Sequence[str],
+    label_column: str = "service_type",
+) -> DataFrame:
+    """``UNION ALL`` of the ``columns`` every source shares, plus a source label.
+
+    Columns only some sources have are left out; duplicates stay.
+    """
+    return union_sources(sources, columns, label_column=label_column)

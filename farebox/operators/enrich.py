@@ -14,14 +14,25 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+# Plans already proven small, by semantic hash: a lookup scanned again by a
+# later step or micro-batch is not counted again.
+_PROVEN_SMALL: dict[tuple[int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast if it holds at most ``max_rows`` rows.
 
     The check counts at most ``max_rows + 1`` rows, so it stays cheap even when
     the bound is exceeded; above the bound the planner picks a shuffle join.
+    A plan found small once is remembered for the life of the process.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.semanticHash(), max_rows)
+    small = _PROVEN_SMALL.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        if small:
+            _PROVEN_SMALL[key] = True
+    return F.broadcast(df) if small else df
 
 
 def lookup(

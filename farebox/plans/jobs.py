@@ -24,7 +24,7 @@ from farebox.plans.inputs import Sources, read_sources
 from farebox.sources.raw_load import green_rejects
 from farebox.sources.tables import new_run_dir, read_table, store, table_path, widen, write_parquet
 
-# Moment at which source freshness is judged by default: the first instant
+# Moment at which source freshness is measured by default: the first instant
 # after the last monthly file of the yellow service.
 FRESHNESS_AS_OF = datetime(2019, 8, 1)
 
@@ -120,17 +120,27 @@ def seed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store(src.zone_lookup, f"{run}/zone_lookup")
 
 
+def lake_revenue_report(spark: SparkSession, green_path: str, yellow_path: str, output: str) -> DataFrame:
+    """Read both lake folders with their declared schemas, write the monthly
+    location revenue report to ``output`` (replacing earlier output), return it."""
+    green = widen(spark.read.schema(S.GREEN_LAKE).parquet(green_path))
+    yellow = widen(spark.read.schema(S.YELLOW_LAKE).parquet(yellow_path))
+    green = green.withColumn("source_file", F.lit(None).cast("string"))
+    yellow = yellow.withColumn("source_file", F.lit(None).cast("string"))
+    write_parquet(R.lake_location_revenue(green, yellow), output)
+    return spark.read.parquet(output)
+
+
 def lake_location_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly revenue per pickup location id and service from every raw lake row,
     written as a Parquet report that replaces earlier output."""
-    green = widen(spark.read.schema(S.GREEN_LAKE).parquet(table_path(tables_dir, "green_trips")))
-    yellow = widen(spark.read.schema(S.YELLOW_LAKE).parquet(table_path(tables_dir, "yellow_trips")))
-    green = green.withColumn("source_file", F.lit(None).cast("string"))
-    yellow = yellow.withColumn("source_file", F.lit(None).cast("string"))
     run = new_run_dir(spark, "lake_location_revenue")
-    report = R.lake_location_revenue(green, yellow)
-    write_parquet(report, f"{run}/monthly_location_revenue")
-    return spark.read.parquet(f"{run}/monthly_location_revenue")
+    return lake_revenue_report(
+        spark,
+        table_path(tables_dir, "green_trips"),
+        table_path(tables_dir, "yellow_trips"),
+        f"{run}/monthly_location_revenue",
+    )
 
 
 def pending_months(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,6 +247,16 @@ def zone_pair_trip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.zone_pair_trip_counts(fact(read_sources(spark, tables_dir)))
 
 
+def pickup_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, mean duration and revenue per pickup hour of day, month and service."""
+    return R.pickup_hour_profile(fact(read_sources(spark, tables_dir)))
+
+
+def fact_anomalies_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month and service: refunds, zero fares and distances, reversed times, bad totals."""
+    return R.fact_anomalies_by_month(fact(read_sources(spark, tables_dir)))
+
+
 def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The zone revenue mart reconciled with the fact per month and service."""
     src = read_sources(spark, tables_dir)

@@ -153,6 +153,11 @@ def dim_zones(zone_lookup: DataFrame) -> DataFrame:
 
 def enrich_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add pickup and dropoff zone names and the trip duration, in contract order."""
+    return enrich_trips_with(trips, zones)
+
+
+def enrich_trips_with(trips: DataFrame, zones: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """``enrich_trips``, carrying the ``extra`` columns after the contract ones."""
     with_pickup = join_dimension(
         trips, zones, "pickup_location_id", "location_id",
         {"pickup_borough": "borough", "pickup_zone": "zone"},
@@ -164,7 +169,7 @@ def enrich_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     out = with_both.withColumn(
         "trip_duration_minutes", duration_minutes("pickup_datetime", "dropoff_datetime")
     )
-    return out.select(*S.FACT_CONTRACT.fieldNames())
+    return out.select(*S.FACT_CONTRACT.fieldNames(), *extra)
 
 
 def fact_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:

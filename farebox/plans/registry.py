@@ -41,5 +41,7 @@ QUERIES = {
         "data_tests",
         "monthly_backfill",
         "high_water_mark_losses",
+        "pickup_hour_profile",
+        "fact_anomalies_by_month",
     )
 }

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from farebox.functions.times import month_date, month_start, ns_to_timestamp, parse_timestamp_text
 from farebox.operators.aggregate import mean, total
+from farebox.operators.combine import union_common
 from farebox.operators.enrich import bounded_broadcast
 
 # Charges summed by the lake report, with their output names.
@@ -36,21 +37,17 @@ def lake_pickups(green: DataFrame, yellow: DataFrame, labels=("green", "yellow")
     measures shared by both services, all as double.
     """
     measures = [*LAKE_MEASURES, "passenger_count", "trip_distance"]
-    g = green.select(
-        F.lit(labels[0]).alias("service_type"),
-        parse_timestamp_text("lpep_pickup_datetime").alias("pickup"),
-        F.col("PULocationID").cast(T.LongType()).alias("PULocationID"),
-        F.col("source_file"),
-        *[F.col(c).cast(T.DoubleType()).alias(c) for c in measures],
-    )
-    y = yellow.select(
-        F.lit(labels[1]).alias("service_type"),
-        ns_to_timestamp("tpep_pickup_datetime").alias("pickup"),
-        F.col("PULocationID").cast(T.LongType()).alias("PULocationID"),
-        F.col("source_file"),
-        *[F.col(c).cast(T.DoubleType()).alias(c) for c in measures],
-    )
-    return g.unionByName(y)
+    columns = ["pickup", "PULocationID", "source_file", *measures]
+    common = {
+        "PULocationID": F.col("PULocationID").cast(T.LongType()),
+        "source_file": F.col("source_file"),
+        **{c: F.col(c).cast(T.DoubleType()) for c in measures},
+    }
+    g = green.select(parse_timestamp_text("lpep_pickup_datetime").alias("pickup"),
+                     *[e.alias(c) for c, e in common.items()])
+    y = yellow.select(ns_to_timestamp("tpep_pickup_datetime").alias("pickup"),
+                      *[e.alias(c) for c, e in common.items()])
+    return union_common({labels[0]: g, labels[1]: y}, columns)
 
 
 def lake_location_revenue(green: DataFrame, yellow: DataFrame) -> DataFrame:
@@ -206,3 +203,40 @@ def report_gap_by_month(green: DataFrame, yellow: DataFrame, fact: DataFrame) ->
         (raw_trips - fact_trips).alias("gap_trips"),
         (F.col("raw_total_amount") - F.col("fact_total_amount").cast("double")).alias("gap_amount"),
     )
+
+
+def pickup_hour_profile(fact: DataFrame) -> DataFrame:
+    """Trips, mean duration and revenue per pickup hour of day, month and service."""
+    return fact.groupBy(
+        F.hour("pickup_datetime").alias("pickup_hour"),
+        month_date("pickup_datetime").alias("revenue_month"),
+        F.col("service_type"),
+    ).agg(
+        F.count(F.lit(1)).alias("trips"),
+        mean("trip_duration_minutes", "avg_trip_duration_minutes"),
+        total("total_amount", "revenue_total_amount"),
+    )
+
+
+def fact_anomalies_by_month(fact: DataFrame) -> DataFrame:
+    """Per pickup month and service: fact trips whose values look wrong.
+
+    Counts trips with a negative total (refunds), a zero fare, a zero
+    distance, a dropoff before the pickup, no dropoff, and a total that
+    differs from the sum of its parts; all are kept in the fact, so this
+    shows how much of each month's revenue rests on them.
+    """
+    parts = sum((F.coalesce(F.col(c), F.lit(0)) for c in (
+        "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee", "improvement_surcharge"
+    )), F.lit(0))
+    return fact.groupBy(
+        month_date("pickup_datetime").alias("revenue_month"), F.col("service_type")
+    ).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(F.col("total_amount") < 0).cast(T.LongType()).alias("negative_total"),
+        F.count_if(F.col("fare_amount") == 0).cast(T.LongType()).alias("zero_fare"),
+        F.count_if(F.col("trip_distance") == 0).cast(T.LongType()).alias("zero_distance"),
+        F.count_if(F.col("dropoff_datetime") < F.col("pickup_datetime")).cast(T.LongType()).alias("dropoff_before_pickup"),
+        F.count_if(F.col("dropoff_datetime").isNull()).cast(T.LongType()).alias("no_dropoff"),
+        F.count_if(F.col("total_amount") != parts).cast(T.LongType()).alias("total_mismatch"),
+    )

@@ -1,0 +1,14 @@
+SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS revenue_month,
+       service_type,
+       count(*) AS trips,
+       count(*) FILTER (WHERE total_amount < 0) AS negative_total,
+       count(*) FILTER (WHERE fare_amount = 0) AS zero_fare,
+       count(*) FILTER (WHERE trip_distance = 0) AS zero_distance,
+       count(*) FILTER (WHERE dropoff_datetime < pickup_datetime) AS dropoff_before_pickup,
+       count(*) FILTER (WHERE dropoff_datetime IS NULL) AS no_dropoff,
+       count(*) FILTER (WHERE total_amount <> coalesce(fare_amount, 0) + coalesce(extra, 0)
+                              + coalesce(mta_tax, 0) + coalesce(tip_amount, 0)
+                              + coalesce(tolls_amount, 0) + coalesce(ehail_fee, 0)
+                              + coalesce(improvement_surcharge, 0)) AS total_mismatch
+FROM fact_trips
+GROUP BY 1, 2

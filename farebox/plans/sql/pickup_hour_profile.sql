@@ -1,0 +1,8 @@
+SELECT CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour,
+       CAST(date_trunc('month', pickup_datetime) AS DATE) AS revenue_month,
+       service_type,
+       count(*) AS trips,
+       avg(trip_duration_minutes) AS avg_trip_duration_minutes,
+       sum(total_amount) AS revenue_total_amount
+FROM fact_trips
+GROUP BY 1, 2, 3

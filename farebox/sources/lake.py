@@ -8,6 +8,7 @@ failed without stopping the others and leaves nothing in the lake.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,6 +104,7 @@ def ingest(
     lake_dir: str,
     schemas: dict[str, T.StructType],
     source_template: str = SOURCE_NAME,
+    parallel_months: int = 8,
 ) -> DataFrame:
     """Convert every pending manifest month and report each month's outcome.
 
@@ -110,30 +112,32 @@ def ingest(
     ``object_key``; ``listing`` has the lake's object ``key``s.  A month is
     landed when its exact key is listed or its object exists under
     ``lake_dir``; landed months are ``skipped``.  The others are converted
-    one Spark job per month: ``loaded`` with the number of data lines, or
-    ``failed`` when the source is missing or unreadable.  The report has one
-    row per manifest month.
+    one Spark job per month, up to ``parallel_months`` at a time: ``loaded``
+    with the number of data lines, or ``failed`` when the source is missing
+    or unreadable.  The report has one row per manifest month.
     """
     keys = listing.select(F.col("key").alias("object_key")).distinct()
     marked = manifest.join(keys.withColumn("listed", F.lit(True)), "object_key", "left")
     rows = marked.orderBy("service_type", "year", "month").collect()
-    report = []
-    for r in rows:
+
+    def one(r) -> tuple:
         m = Month(r["service_type"], int(r["year"]), int(r["month"]))
         target = f"{lake_dir}/{m.key}"
         if r["listed"] or parquet_exists(spark, target):
-            report.append((m.service, m.year, m.month, m.key, "skipped", None))
-            continue
+            return (m.service, m.year, m.month, m.key, "skipped", None)
         source = f"{source_dir}/{m.source(source_template)}"
         if not path_exists(spark, source):
-            report.append((m.service, m.year, m.month, m.key, "failed", None))
-            continue
+            return (m.service, m.year, m.month, m.key, "failed", None)
         try:
             n = convert_month(spark, source, target, schemas[m.service])
         except Exception:  # any read or cast failure marks only this month
-            report.append((m.service, m.year, m.month, m.key, "failed", None))
-            continue
-        report.append((m.service, m.year, m.month, m.key, "loaded", n))
+            return (m.service, m.year, m.month, m.key, "failed", None)
+        return (m.service, m.year, m.month, m.key, "loaded", n)
+
+    # A gzip file is one task, so months are converted as concurrent Spark
+    # jobs: the cluster works on several months at once.
+    with ThreadPoolExecutor(max_workers=max(1, parallel_months)) as pool:
+        report = list(pool.map(one, rows))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 

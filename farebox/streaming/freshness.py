@@ -2,7 +2,7 @@
 
 For each service a streaming aggregation keeps the newest pickup seen and the
 processing time at which rows last arrived (both combine map-side, so a hot
-service costs one partial row per task).  Every trigger judges each source by
+service costs one partial row per task).  Every trigger rates each source by
 how long ago rows last arrived, against the trigger's own processing time:
 ``warn`` after 24 hours without new pickups, ``error`` after 48.  A
 ``heartbeat`` rate source makes triggers run while the lake is quiet, so the
@@ -48,7 +48,7 @@ def arrivals(spark: SparkSession, green_folder: str, yellow_folder: str, heartbe
     return rows
 
 
-def judge(state: DataFrame, warn_after_hours: float = 24, error_after_hours: float = 48) -> DataFrame:
+def status_at_now(state: DataFrame, warn_after_hours: float = 24, error_after_hours: float = 48) -> DataFrame:
     """Status of each source at the current processing time."""
     now = F.current_timestamp()
     hours = (F.unix_micros(now) - F.unix_micros(F.col("last_arrival"))).cast("double") / 3.6e9
@@ -85,6 +85,6 @@ def run_monitor(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        judge(batch).write.mode("overwrite").parquet(status_path)
+        status_at_now(batch).write.mode("overwrite").parquet(status_path)
 
     return run(state.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint, once=once)
