@@ -13,6 +13,7 @@ from farebox.functions.times import (
     month_date,
     month_start,
     ns_to_timestamp,
+    ntz_literal,
     parse_timestamp_text,
     valid_timestamp_text,
 )
@@ -25,6 +26,7 @@ __all__ = [
     "month_date",
     "month_start",
     "ns_to_timestamp",
+    "ntz_literal",
     "parse_timestamp_text",
     "strict_int",
     "surrogate_key",

@@ -7,6 +7,8 @@ daylight-saving gap can never shift a value.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +23,16 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_literal(value: datetime | str) -> Column:
+    """A wall-clock ``timestamp_ntz`` literal.
+
+    The value goes through text, never through a zoned timestamp, so neither
+    the session nor the machine time zone can shift it.
+    """
+    text = value.isoformat(sep=" ") if isinstance(value, datetime) else str(value)
+    return F.lit(text).cast(T.TimestampNTZType())
+
+
 def ns_to_timestamp(c: str | Column) -> Column:
     """Epoch nanoseconds to the wall-clock timestamp, floored to the microsecond.
 

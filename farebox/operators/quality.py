@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farebox.functions.times import ntz_literal
 from farebox.operators.enrich import bounded_broadcast
 
 
@@ -71,7 +72,7 @@ def freshness(
     newest = df.agg(F.max(F.col(column)).alias("newest"))
     return newest.select(
         F.col("newest"),
-        age_hours(F.lit(as_of).cast("timestamp_ntz"), F.col("newest")).alias("age_hours"),
+        age_hours(ntz_literal(as_of), F.col("newest")).alias("age_hours"),
     ).select(
         "newest",
         "age_hours",

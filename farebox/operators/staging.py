@@ -8,6 +8,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.functions.times import ntz_literal
+
 
 def conform(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """One ``select`` that renames and types raw columns: ``{out_name: expression}``."""
@@ -25,8 +27,8 @@ def require(df: DataFrame, *columns: str) -> DataFrame:
 
 def time_window(df: DataFrame, column: str, start: datetime | str, end: datetime | str) -> DataFrame:
     """Keep rows with ``start <= column < end`` (wall-clock, no zone)."""
-    lo = F.lit(start).cast("timestamp_ntz")
-    hi = F.lit(end).cast("timestamp_ntz")
+    lo = ntz_literal(start)
+    hi = ntz_literal(end)
     return df.where((F.col(column) >= lo) & (F.col(column) < hi))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox import schemas as S
-from farebox.functions.times import month_date, ns_to_timestamp, parse_timestamp_text
+from farebox.functions.times import month_date, ns_to_timestamp, ntz_literal, parse_timestamp_text
 from farebox.operators.enrich import bounded_broadcast
 from farebox.operators.quality import freshness_status, age_hours, relationships
 from farebox.sources.raw_load import REJECT_COLUMN, typed_with_reasons
@@ -148,7 +148,7 @@ def source_freshness(green: DataFrame, yellow: DataFrame, as_of: datetime) -> Da
     both = g.select(F.lit("green").alias("service_type"), "newest_pickup").unionByName(
         y.select(F.lit("yellow").alias("service_type"), "newest_pickup")
     )
-    age = age_hours(F.lit(as_of).cast(T.TimestampNTZType()), F.col("newest_pickup"))
+    age = age_hours(ntz_literal(as_of), F.col("newest_pickup"))
     return both.select(
         "service_type", "newest_pickup", age.alias("age_hours"),
         freshness_status(age, 24, 48).alias("status"),

@@ -148,3 +148,25 @@ def test_contract_violations_and_guard(spark):
     assert got == {("trip_duration_minutes", "missing"), ("pickup_hour", "extra"), ("passenger_count", "type")}
     with pytest.raises(ContractError):
         assert_contract(bad, S.FACT_CONTRACT)
+
+
+def test_wall_clock_times_ignore_the_session_time_zone(spark):
+    from farebox.functions.times import month_start, ntz_literal
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 2019-03-10 02:30 does not exist in New York (clocks jump at 02:00)
+        df = spark.createDataFrame([(1552185000000000000,)], "ns bigint")
+        row = df.select(
+            ns_to_timestamp("ns").alias("t"),
+            month_start(ns_to_timestamp("ns")).alias("m"),
+            ntz_literal(datetime(2019, 3, 10, 2, 30)).alias("lit"),
+            duration_minutes(ntz_literal("2019-03-10 01:59:00"), ntz_literal("2019-03-10 03:01:00")).alias("d"),
+        ).first()
+        assert row["t"] == datetime(2019, 3, 10, 2, 30)
+        assert row["m"] == datetime(2019, 3, 1)
+        assert row["lit"] == datetime(2019, 3, 10, 2, 30)
+        assert row["d"] == 62
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
