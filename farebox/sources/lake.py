@@ -11,6 +11,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,11 +89,16 @@ def convert_month(
 
     The source is parsed and cast in full before anything is written (one
     aggregation touches every column), so an unreadable file fails here and
-    the lake is left untouched.
+    the lake is left untouched.  The parsed rows are kept (memory, then disk)
+    for the write, so the compressed file is decoded once; a lost block is
+    simply parsed again from the source.
     """
-    df = read_csv(spark, source, schema)
-    checked = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.hash(*df.columns)).alias("h")).first()
-    df.write.mode("errorifexists").parquet(target)
+    df = read_csv(spark, source, schema).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        checked = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.hash(*df.columns)).alias("h")).first()
+        df.write.mode("errorifexists").parquet(target)
+    finally:
+        df.unpersist()
     return int(checked["n"])
 
 

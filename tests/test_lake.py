@@ -70,3 +70,35 @@ def test_streaming_loads_take_each_file_once(spark):
     assert loaded.count() == len(GREEN_ROWS) - 1
     rejects = spark.read.parquet(f"{root}/rejects").where(F.col("failed_column").isNotNull())
     assert [r["failed_column"] for r in rejects.collect()] == ["lpep_pickup_datetime"]
+
+
+def test_csv_lookup_keeps_na_text(spark):
+    from farebox.sources.seeds import read_lookup_csv, zone_lookup
+
+    root = tempfile.mkdtemp(prefix="seed-")
+    with open(f"{root}/zones.csv", "w") as f:
+        f.write("LocationID,Borough,Zone,service_zone\n")
+        f.write("1,EWR,Newark Airport,EWR\n")
+        f.write("264,Unknown,NV,N/A\n")
+        f.write("265,Unknown,NA,N/A\n")
+    schema = "locationid int, borough string, zone string, service_zone string"
+    rows = zone_lookup(read_lookup_csv(spark, f"{root}/zones.csv", schema)).collect()
+    assert [(r["locationid"], r["zone"], r["service_zone"]) for r in rows] == [
+        (1, "Newark Airport", "EWR"), (264, "NV", "N/A"), (265, "NA", "N/A")
+    ]
+
+
+def test_freshness_status_follows_last_arrival(spark):
+    from datetime import datetime, timedelta, timezone
+
+    from farebox.streaming.freshness import status_at_now
+
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    state = spark.createDataFrame(
+        [("green", now - timedelta(hours=1)), ("yellow", now - timedelta(hours=30)),
+         ("fhv", now - timedelta(hours=60)), (None, now)],
+        "service_type string, last_arrival timestamp",
+    ).withColumn("newest_pickup", F.lit(None).cast("timestamp_ntz"))
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    got = {r["service_type"]: r["status"] for r in status_at_now(state).collect()}
+    assert got == {"green": "pass", "yellow": "warn", "fhv": "error"}
