@@ -58,7 +58,8 @@ def typed_with_reasons(
     loads) and ``_raw_value`` (that column's stored value as text).
     """
     source = _source_columns(df)
-    typed, failures, raw = [], [], []
+    converted: dict[str, tuple[Column, Column]] = {}
+    typed = []
     for field in target.fields:
         src_field = source.get(field.name.lower())
         if src_field is None:
@@ -66,13 +67,13 @@ def typed_with_reasons(
             continue
         src = F.col(f"`{src_field.name}`")
         value = _convert(src, src_field.dataType, field.dataType)
+        converted[field.name] = (src, value)
         typed.append(value.alias(field.name))
+    failures, raw = [], []
     for name in checked:
-        src_field = source.get(name.lower())
-        if src_field is None:
+        if name not in converted:
             continue
-        src = F.col(f"`{src_field.name}`")
-        value = _convert(src, src_field.dataType, target[name].dataType)
+        src, value = converted[name]
         failed = src.isNotNull() & value.isNull()
         failures.append(F.when(failed, F.lit(name)))
         raw.append(F.when(failed, src.cast(T.StringType())))
