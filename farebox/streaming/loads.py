@@ -20,6 +20,7 @@ def load_new_files(
     checkpoint: str,
     schema=S.YELLOW_LAKE,
     once: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append each new lake file's rows to the raw table exactly once.
 
@@ -27,7 +28,7 @@ def load_new_files(
     records the files taken, so reruns add nothing and a restart after a stop
     neither loses nor doubles rows.
     """
-    stream = file_stream(spark, lake_folder, schema)
+    stream = file_stream(spark, lake_folder, schema, max_files_per_trigger)
     return run(stream.writeStream.format("parquet").outputMode("append"), checkpoint, table, once)
 
 
@@ -44,6 +45,7 @@ def load_typed_green(
     checkpoint: str,
     schema=S.GREEN_LAKE,
     once: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Load new green lake files into the typed raw green table by column name.
 
@@ -52,7 +54,7 @@ def load_typed_green(
     micro-batch overwrites its own ``load_batch=<id>`` folder in both tables,
     so a replayed batch rewrites the same rows instead of adding them.
     """
-    stream = file_stream(spark, lake_folder, schema).withColumn(
+    stream = file_stream(spark, lake_folder, schema, max_files_per_trigger).withColumn(
         "__file", F.col("_metadata.file_name")
     )
 
