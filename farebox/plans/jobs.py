@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from farebox import schemas as S
 from farebox.operators.aggregate import high_water_mark, row_counts
-from farebox.operators.incremental import read_partitioned, table_exists, write_partitioned
 from farebox.plans import audits as A
 from farebox.plans import backfill as B
 from farebox.plans import models as M
 from farebox.plans import reports as R
 from farebox.plans.build import build_models, payment_codes_ok
+from farebox.plans.fact_store import read_fact, write_fact
 from farebox.plans.inputs import Sources, read_sources
 from farebox.sources.raw_load import green_rejects
 from farebox.sources.tables import new_run_dir, read_table, store, table_path, widen, write_parquet
@@ -53,9 +53,9 @@ def fact(src: Sources, window=None) -> DataFrame:
 
 
 def store_fact(spark: SparkSession, fact_df: DataFrame, path: str) -> DataFrame:
-    """Write the fact partitioned by pickup month and return a scan of it."""
-    write_partitioned(fact_df, path, "pickup_datetime")
-    return read_partitioned(spark, path, S.FACT_CONTRACT.fieldNames())
+    """Write the contract-checked fact partitioned by pickup month; return a scan of it."""
+    write_fact(fact_df, path)
+    return read_fact(spark, path)
 
 
 # ------------------------------------------------------------ model queries
@@ -310,9 +310,7 @@ def monthly_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, src.green, src.yellow, src.payment_lookup, M.dim_zones(src.zone_lookup),
         fact_path, f"{run}/batches",
     )
-    if not table_exists(spark, fact_path):
-        return spark.createDataFrame([], S.FACT_CONTRACT)
-    return read_partitioned(spark, fact_path, S.FACT_CONTRACT.fieldNames())
+    return read_fact(spark, fact_path)
 
 
 def high_water_mark_losses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,8 +29,6 @@ from farebox.operators.staging import conform, require, time_window
 # Pickup window of the development build: January 2019.
 DEV_WINDOW = (datetime(2019, 1, 1), datetime(2019, 2, 1))
 
-_MONEY_COLUMNS = ("trip_distance", *S.CHARGES)
-
 
 def stg_green(
     raw: DataFrame,
