@@ -3,6 +3,7 @@
 Commands:
 
     lake-report GREEN_PATH YELLOW_PATH OUTPUT   monthly location revenue from the lake
+    build TABLES_FOLDER OUTPUT [--dev]          store every model relation under OUTPUT, run the data tests
     run JOB TABLES_FOLDER [--show N]            any job by name (see ``list``)
     list                                        the job names
 """
@@ -22,6 +23,10 @@ def main(argv: list[str] | None = None) -> int:
     lake.add_argument("green_path")
     lake.add_argument("yellow_path")
     lake.add_argument("output")
+    build = sub.add_parser("build", help="build and store every relation, then run the data tests")
+    build.add_argument("tables")
+    build.add_argument("output")
+    build.add_argument("--dev", action="store_true", help="January 2019 pickups only")
     run = sub.add_parser("run", help="run one job over a folder of source tables")
     run.add_argument("job")
     run.add_argument("tables")
@@ -39,6 +44,17 @@ def main(argv: list[str] | None = None) -> int:
     try:
         if args.command == "lake-report":
             jobs.lake_revenue_report(spark, args.green_path, args.yellow_path, args.output)
+        elif args.command == "build":
+            from farebox.plans import models
+            from farebox.plans.build import build_models
+            from farebox.plans.inputs import read_sources
+
+            window = models.DEV_WINDOW if args.dev else None
+            built = build_models(spark, read_sources(spark, args.tables), args.output, window)
+            built.row_counts().show(truncate=False)
+            tests = built.data_tests()
+            tests.write.mode("overwrite").parquet(f"{args.output}/data_tests")
+            spark.read.parquet(f"{args.output}/data_tests").show(40, truncate=False)
         else:
             QUERIES[args.job](spark, args.tables).show(args.show, truncate=False)
     finally:
