@@ -8,9 +8,11 @@ only the months a batch touches.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farebox import schemas as S
 from farebox.operators.incremental import (
+    PARTITION,
     merge_months,
     read_partitioned,
     table_exists,
@@ -51,3 +53,22 @@ def upsert_fact(spark: SparkSession, path: str, batch: DataFrame, staging_path:
 def check_candidate(spark: SparkSession, candidate: DataFrame) -> DataFrame:
     """Every way ``candidate``'s schema breaks the declared fact contract."""
     return contract_violations(spark, candidate.schema, S.FACT_CONTRACT)
+
+
+def partition_sizes(spark: SparkSession, path: str) -> DataFrame:
+    """Rows, files and bytes per stored pickup month, to watch the partitioning.
+
+    File names and sizes come from Spark's ``_metadata`` column, so only the
+    partition column and the metadata are read, not the data columns.
+    """
+    stored = spark.read.parquet(path)
+    per_file = stored.groupBy(
+        F.col(PARTITION),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_size").alias("bytes"),
+    ).agg(F.count(F.lit(1)).alias("rows"))
+    return per_file.groupBy(F.col(PARTITION).alias("pickup_month")).agg(
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).alias("files"),
+        F.sum("bytes").cast("bigint").alias("bytes"),
+    )

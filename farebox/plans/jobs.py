@@ -19,7 +19,7 @@ from farebox.plans import backfill as B
 from farebox.plans import models as M
 from farebox.plans import reports as R
 from farebox.plans.build import build_models, payment_codes_ok
-from farebox.plans.fact_store import read_fact, write_fact
+from farebox.plans.fact_store import partition_sizes, read_fact, write_fact
 from farebox.plans.inputs import Sources, read_sources
 from farebox.sources.raw_load import green_rejects
 from farebox.sources.tables import new_run_dir, read_table, store, table_path, widen, write_parquet
@@ -93,6 +93,14 @@ def fact_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_fact(spark, fact(src), f"{run}/fact_trips")
 
 
+def fact_partition_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the trip fact, then report rows, files and bytes per pickup month."""
+    src = read_sources(spark, tables_dir)
+    run = new_run_dir(spark, "fact_partition_sizes")
+    write_fact(fact(src), f"{run}/fact_trips")
+    return partition_sizes(spark, f"{run}/fact_trips")
+
+
 def dim_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the vendor dimension derived from the trip fact."""
     src = read_sources(spark, tables_dir)

@@ -43,5 +43,6 @@ QUERIES = {
         "high_water_mark_losses",
         "pickup_hour_profile",
         "fact_anomalies_by_month",
+        "fact_partition_sizes",
     )
 }

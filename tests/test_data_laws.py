@@ -57,3 +57,13 @@ def test_backfill_loads_what_the_loss_audit_predicts(spark, data_root):
     tables = f"{data_root}/sf0.001"
     losses = jobs.high_water_mark_losses(spark, tables).agg(F.sum("loaded_trips")).first()[0]
     assert jobs.monthly_backfill(spark, tables).count() == losses
+
+
+def test_partition_sizes_count_every_fact_row(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    sizes = jobs.fact_partition_sizes(spark, tables)
+    per_month = {r["pickup_month"]: r["rows"] for r in sizes.collect()}
+    fact = jobs.fact(read_sources(spark, tables))
+    want = {r[0]: r[1] for r in fact.groupBy(month_date("pickup_datetime")).count().collect()}
+    assert per_month == want
+    assert all(r["files"] >= 1 and r["bytes"] > 0 for r in sizes.collect())
