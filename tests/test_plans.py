@@ -52,3 +52,12 @@ def test_month_reads_prune_partitions(spark):
     scan = [line for line in _plan(touched).splitlines() if "FileScan" in line or "Scan parquet" in line]
     assert scan and "PartitionFilters: [isnotnull(pickup_month" in scan[0]
     assert touched.count() == 1
+
+
+def test_lake_report_scan_reads_only_used_columns(spark, sf_small):
+    src = read_sources(spark, sf_small)
+    plan = _plan(reports.lake_location_revenue(src.green, src.yellow))
+    yellow_scan = [line for line in plan.splitlines() if "yellow_trips" in line]
+    assert yellow_scan
+    for unused in ("VendorID", "tpep_dropoff_datetime", "RatecodeID", "DOLocationID", "store_and_fwd_flag"):
+        assert all(unused not in line for line in yellow_scan)
