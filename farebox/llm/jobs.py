@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import fingerprints, licences, packing, quality, secret_spans, sharding
+from farebox.llm import fingerprints, licences, ngram_join, packing, quality, secret_spans, sharding
 from farebox.sources.tables import read_table
 
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
@@ -74,3 +74,8 @@ def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, secret_spans.KINDS[:3]), F.sha2(written(base), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return ngram_join.similar_groups(read_table(spark, tables_dir, "documents"))
