@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import fingerprints, licences, ngram_join, packing, quality, secret_spans, sharding
+from farebox.llm import fingerprints, licences, ngram_join, packing, quality, repeats, secret_spans, sharding
 from farebox.sources.tables import read_table
 
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
@@ -79,3 +79,8 @@ def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return ngram_join.similar_groups(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document stand earlier in the corpus, and a digest of the rest."""
+    return repeats.removal_report(read_table(spark, tables_dir, "documents"))
