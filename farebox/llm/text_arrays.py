@@ -129,12 +129,21 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower:
     return fold((_LOWER if lower else _EXACT)[data], starts, ends)
 
 
+class Folded:
+    """64-bit hashes of any ranges of some 64-bit values, after one pass over them."""
+
+    def __init__(self, values: np.ndarray):
+        power, self.inverse = _power_tables(len(values) + 1)
+        self.total = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * power[: len(values)], out=self.total[1:])
+
+    def ranges(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.total[ends] - self.total[starts]) * self.inverse[starts] + (ends - starts).astype(np.uint64))
+
+
 def fold(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """One 64-bit hash of the 64-bit values in each range, which depends on their order."""
-    power, inverse = _power_tables(len(values) + 1)
-    total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * power[: len(values)], out=total[1:])
-    return mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    return Folded(values).ranges(starts, ends)
 
 
 def words(texts: Texts, gap: np.ndarray = WHITE_SPACE, lower: bool = False) -> Words:
