@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import fingerprints, licences, ngram_join, packing, quality, repeats, secret_spans, sharding
+from farebox.llm import fingerprints, licences, ngram_join, packing, piece_codec, quality, repeats, search, secret_spans, sharding
 from farebox.sources.tables import read_table
 
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
@@ -84,3 +84,14 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document stand earlier in the corpus, and a digest of the rest."""
     return repeats.removal_report(read_table(spark, tables_dir, "documents"))
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to the text."""
+    return piece_codec.encode_texts(read_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def related_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match best, by BM25, each document whose id is divisible by 100."""
+    docs = read_table(spark, tables_dir, "documents")
+    return search.top_documents(docs, docs.where("doc_id % 100 = 0").select(F.col("doc_id").alias("query_id"), "text"))

@@ -197,8 +197,28 @@ def decode(field: Field, x: np.ndarray, row: np.ndarray) -> np.ndarray:
     return tags
 
 
-def find_secrets(docs: DataFrame, field: Field, keep: list[str] = ["doc_id"]) -> DataFrame:
-    """The ``keep`` columns and ``secrets``: kind, start and end of every find, in text order.
+def all_spans(field: Field, texts: Texts) -> list[tuple[int, int, int, int]]:
+    """The patterns' finds and the tagged secrets that none of them overlaps, like ``pattern_spans``."""
+    spans = pattern_spans(texts)
+    starts, ends, row, x = token_features(texts)
+    tags = decode(field, x, row)
+    change = np.zeros(len(texts.data) + 1, np.int32)
+    for a, _, b, _ in spans:
+        change[a] += 1
+        change[b] -= 1
+    taken = np.append(0, np.cumsum(np.cumsum(change[:-1]) > 0))
+    begins = np.flatnonzero((tags > 0) & ((tags == BEGIN) | (np.append(0, tags[:-1]) == OUTSIDE)))
+    for a in begins.tolist():
+        b = a
+        while b + 1 < len(tags) and tags[b + 1] == INSIDE and row[b + 1] == row[a]:
+            b += 1
+        if taken[ends[b]] == taken[starts[a]]:
+            spans.append((int(starts[a]), 3, int(ends[b]), int(starts[a])))
+    return sorted(spans)
+
+
+def find_secrets(docs: DataFrame, field: Field) -> DataFrame:
+    """doc_id and ``secrets``: kind, start and end of every find, in text order.
 
     Tagged secrets that a pattern's find overlaps are left out.
     """
@@ -206,31 +226,41 @@ def find_secrets(docs: DataFrame, field: Field, keep: list[str] = ["doc_id"]) ->
     span = pa.list_(pa.struct({"start": pa.int64(), "kind": pa.int32(), "end": pa.int64()}))
 
     def scan(texts: Texts, rows: list[pa.Array]) -> dict[str, pa.Array]:
-        spans = [s[:3] for s in pattern_spans(texts)]
-        starts, ends, row, x = token_features(texts)
-        tags = decode(shared.value, x, row)
-        taken = np.zeros(len(texts.data) + 1, np.int32)
-        for a, _, b in spans:
-            taken[a] += 1
-            taken[b] -= 1
-        taken = np.append(0, np.cumsum(np.cumsum(taken[:-1]) > 0))
-        begins = np.flatnonzero((tags > 0) & ((tags == BEGIN) | (np.append(0, tags[:-1]) == OUTSIDE)))
-        for a in begins.tolist():
-            b = a
-            while b + 1 < len(tags) and tags[b + 1] == INSIDE and row[b + 1] == row[a]:
-                b += 1
-            if taken[ends[b]] == taken[starts[a]]:
-                spans.append((int(starts[a]), 3, int(ends[b])))
-        spans.sort()
+        spans = all_spans(shared.value, texts)
         chars = np.append(0, np.cumsum((texts.data & 0xC0) != 0x80))
         found: list[list] = [[] for _ in range(len(texts))]
         of = (np.searchsorted(texts.offsets, [s[0] for s in spans], "right") - 1).tolist()
-        for r, (a, kind, b) in zip(of, spans):
+        for r, (a, kind, b, _) in zip(of, spans):
             base = chars[texts.offsets[r]]
             found[r].append({"start": int(chars[a] - base), "kind": kind, "end": int(chars[b] - base)})
-        return dict(zip(keep, rows)) | {"secrets": pa.array(found, span)}
+        return {"doc_id": rows[0], "secrets": pa.array(found, span)}
 
-    kinds = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in keep)
-    found = map_texts(docs, "text", keep, scan, f"{kinds}secrets array<struct<start:long,kind:int,end:long>>")
+    found = map_texts(docs, "text", ["doc_id"], scan, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, secrets array<struct<start:long,kind:int,end:long>>")
     name = lambda s: F.array(*map(F.lit, KINDS))[s["kind"]]
     return found.withColumn("secrets", F.transform("secrets", lambda s: F.struct(name(s).alias("kind"), s["start"].alias("start"), s["end"].alias("end"))))
+
+
+def redacted(docs: DataFrame, field: Field, mark: str = "<secret>") -> DataFrame:
+    """``docs`` with ``mark`` in place of every secret in ``text``; what names a secret stays.
+
+    A NULL text becomes the empty text.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(field)
+    keep = [c for c in docs.columns if c != "text"]
+
+    def hide(texts: Texts, rows: list[pa.Array]) -> dict[str, pa.Array]:
+        own, cuts = texts.data.tobytes(), [(a, b) for _, _, b, a in all_spans(shared.value, texts)]
+        at, pieces, out = 0, [], []
+        cuts.sort(reverse=True)
+        for end in texts.offsets[1:].tolist():
+            while cuts and cuts[-1][0] < end:
+                a, b = cuts.pop()
+                if b > at:
+                    pieces += [own[at : max(a, at)], mark.encode() if a >= at else b""]
+                    at = b
+            out.append((b"".join(pieces) + own[at:end]).decode())
+            at, pieces = end, []
+        return dict(zip(keep, rows)) | {"text": pa.array(out, pa.string())}
+
+    kinds = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in keep)
+    return map_texts(docs, "text", keep, hide, f"{kinds}text string").select(*docs.columns)
