@@ -64,7 +64,7 @@ def word_sequences(docs: DataFrame) -> DataFrame:
 
 
 def repeated_windows(texts: DataFrame, n_words: int) -> DataFrame:
-    """doc_id and packed word numbers of windows that also start earlier; several rows a text."""
+    """doc_id and the packed word numbers of its windows that also start earlier."""
     buckets = max(1, -(-n_words // WINDOWS_A_BUCKET))
 
     def send(texts: Texts, rows: list[pa.Array]) -> dict[str, pa.Array]:
@@ -87,8 +87,7 @@ def repeated_windows(texts: DataFrame, n_words: int) -> DataFrame:
 
     def match(table: pa.Table) -> pa.Table:
         sent, sure = table.filter(pc.invert(table["repeat"])), table.filter(table["repeat"])
-        read = lambda t, c, kind: np.frombuffer(b"".join(t.column(c).to_pylist()), kind)
-        hashes, doc, start = read(sent, "hashes", np.uint64), read(sent, "docs", "<i8"), read(sent, "starts", "<i4")
+        hashes, doc, start = read(sent, "hashes", "<u8"), read(sent, "docs", "<i8"), read(sent, "starts", "<i4")
         order = np.lexsort((start, doc, hashes))
         hashes, doc, start = hashes[order], doc[order], start[order]
         new = np.ones(len(order), bool)
@@ -97,51 +96,67 @@ def repeated_windows(texts: DataFrame, n_words: int) -> DataFrame:
         later = (doc != doc[lead]) | (start != start[lead])
         doc = np.concatenate([doc[later], read(sure, "docs", "<i8")])
         start = np.concatenate([start[later], read(sure, "starts", "<i4")])
+        group = doc % buckets
+        order = np.lexsort((start, doc, group))
+        return packed_runs("group", group[order], doc[order], start[order])
+
+    def gather(table: pa.Table) -> pa.Table:
+        doc, start = read(table, "docs", "<i8"), read(table, "starts", "<i4")
         order = np.argsort(doc, kind="stable")
-        doc, start = doc[order], start[order]
-        at = np.flatnonzero(np.append(True, doc[1:] != doc[:-1])) if len(doc) else np.zeros(0, np.int64)
-        ends = np.append(at[1:], len(doc))[: len(at)]
-        return pa.table({"doc_id": pa.array(doc[at], pa.int64()), "starts": pa.array([start[i:j].tobytes() for i, j in zip(at, ends)], pa.binary())})
+        return packed_runs("doc_id", doc[order], doc[order], start[order]).drop_columns("docs")
 
     packed = map_texts(texts, "text", ["doc_id"], send, "bucket long, repeat boolean, hashes binary, docs binary, starts binary")
-    return packed.groupBy("bucket").applyInArrow(match, "doc_id long, starts binary")
+    found = packed.groupBy("bucket").applyInArrow(match, "group long, docs binary, starts binary")
+    return found.groupBy("group").applyInArrow(gather, "doc_id long, starts binary")
+
+
+def read(table: pa.Table, column: str, kind: str) -> np.ndarray:
+    """The packed numbers of all rows of a column."""
+    return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
+
+
+def packed_runs(name: str, key: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> pa.Table:
+    """One row for each run of equal keys, with its documents and word numbers packed."""
+    at = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
+    ends = np.append(at[1:], len(key))[: len(at)]
+    cut = lambda a, kind: pa.array([a[i:j].astype(kind).tobytes() for i, j in zip(at, ends)], pa.binary())
+    return pa.table({name: pa.array(key[at], pa.int64()), "docs": cut(docs, "<i8"), "starts": cut(starts, "<i4")})
 
 
-def repeated_words(docs: DataFrame) -> DataFrame:
-    """doc_id, n_words, sha256, first (whether no earlier text has the same words) and starts.
+def repeated_words(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What each row may lose, and the texts (doc_id, text, starts) that lose a part.
 
-    ``starts`` lists packed word numbers (32 bits each) of the windows to remove, or is
-    NULL where there are none; of a text that isn't the first, all go instead.
-    doc_id must be a whole number.  Rows without one keep all their words.
+    The first has doc_id, n_words, sha256 and ``first``: whether no earlier text has the
+    same words.  ``starts`` packs the word numbers (32 bits each) of the windows to
+    remove.  doc_id must be a whole number.  Rows without one keep all their words.
     """
     summary = stored(word_sequences(docs), "word-sequences")
-    firsts = summary.groupBy("sequence").agg(F.min("doc_id").alias("doc_id"))
+    firsts = summary.groupBy("sequence").agg(F.min("doc_id").alias("first_id"))
     total = summary.agg(F.sum("n_words")).first()[0] or 0
-    chosen = stored(firsts.join(rows_that_share(docs, anchors, total), "doc_id", "left_semi").select("doc_id"), "anchored")
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(chosen, "doc_id", "left_semi")
-    there = summary.join(chosen, "doc_id", "left_semi").agg(F.sum("n_words")).first()[0] or 0
-    found = repeated_windows(texts, there).groupBy("doc_id").agg(F.collect_list("starts").alias("starts"))
-    first = summary.join(firsts.withColumnRenamed("doc_id", "first_id"), "sequence")
-    first = first.withColumn("first", F.coalesce(F.col("doc_id") == F.col("first_id"), F.lit(True)))
-    return first.join(found, "doc_id", "left").select("doc_id", "n_words", "sha256", "first", "starts")
+    chosen = firsts.select(F.col("first_id").alias("doc_id")).join(rows_that_share(docs, anchors, total), "doc_id", "left_semi")
+    texts = stored(docs.select(F.col("doc_id").cast("long"), "text").join(chosen, "doc_id", "left_semi"), "anchored-texts")
+    windows_there = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    found = repeated_windows(texts, windows_there // 6)
+    rows = summary.join(firsts, "sequence").withColumn("first", F.coalesce(F.col("doc_id") == F.col("first_id"), F.lit(True)))
+    return rows.select("doc_id", "n_words", "sha256", "first"), texts.join(found, "doc_id")
 
 
-def covered(starts: list[bytes], n_words: int) -> np.ndarray:
+def covered(starts: bytes, n_words: int) -> np.ndarray:
     """Which of a text's words the windows cover."""
     change = np.zeros(n_words + 1, np.int32)
-    at = np.frombuffer(b"".join(starts), "<i4")
+    at = np.frombuffer(starts, "<i4")
     np.add.at(change, at, 1)
     np.add.at(change, at + WINDOW_WORDS, -1)
     return np.cumsum(change[:-1]) > 0
 
 
-def cut_texts(rows: DataFrame, keep: list[str]) -> DataFrame:
-    """The ``keep`` columns, n_removed, kept_sha256 and the text left of rows with their ``starts``."""
+def cut_texts(rows: DataFrame) -> DataFrame:
+    """doc_id, n_removed, kept_sha256 and the text left of rows (doc_id, text, starts)."""
 
     def cut(texts: Texts, columns: list[pa.Array]) -> dict[str, pa.Array]:
         found, own = words(texts), texts.data.tobytes()
         n_removed, digests, left = [], [], []
-        for row, starts in enumerate(columns[0].to_pylist()):
+        for row, starts in enumerate(columns[1].to_pylist()):
             a, b = found.first[row : row + 2]
             gone = covered(starts, b - a)
             edges = np.flatnonzero(np.diff(gone, prepend=False, append=False))
@@ -154,21 +169,16 @@ def cut_texts(rows: DataFrame, keep: list[str]) -> DataFrame:
             left.append(b"".join(pieces).decode())
             n_removed.append(int(gone.sum()))
             digests.append(joined_words(b"".join(pieces)))
-        return dict(zip(keep, columns[1:])) | {"n_removed": pa.array(n_removed, pa.int64()), "kept_sha256": pa.array(digests), "left": pa.array(left, pa.string())}
+        return {"doc_id": columns[0], "n_removed": pa.array(n_removed, pa.int64()), "kept_sha256": pa.array(digests), "left": pa.array(left, pa.string())}
 
-    kinds = "".join(f"`{c}` {rows.schema[c].dataType.simpleString()}, " for c in keep)
-    return map_texts(rows, "text", ["starts", *keep], cut, f"{kinds}n_removed long, kept_sha256 string, left string")
+    return map_texts(rows, "text", ["doc_id", "starts"], cut, "doc_id long, n_removed long, kept_sha256 string, left string").dropDuplicates(["doc_id"])
 
 
 def removal_report(docs: DataFrame) -> DataFrame:
     """Every row's doc_id, n_words, n_removed and kept_sha256, the digest of the words left."""
-    found = stored(repeated_words(docs), "repeated-words")
-    changed = found.where("first and starts is not null").select("doc_id", "starts").dropDuplicates(["doc_id"])
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(changed, "doc_id")
-    cut = cut_texts(texts, ["doc_id"]).drop("left").dropDuplicates(["doc_id"])
+    rows, changed = repeated_words(docs)
     whole = ~F.col("first") & (F.col("n_words") >= WINDOW_WORDS)
-    rows = found.join(cut, "doc_id", "left")
-    return rows.select(
+    return rows.join(cut_texts(changed).drop("left"), "doc_id", "left").select(
         "doc_id",
         "n_words",
         F.when(whole, F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
@@ -182,9 +192,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     White space between words that stay together is kept.  Texts without repeats,
     NULL ones too, stay as they are.
     """
-    found = repeated_words(docs).dropDuplicates(["doc_id"]).select("doc_id", "n_words", "first", "starts")
-    rows = docs.join(found, "doc_id", "left").where("first is null or first or n_words < " + str(WINDOW_WORDS))
-    same = rows.where("starts is null").select(*docs.columns)
-    cut = cut_texts(rows.where("starts is not null"), ["n_words", *[c for c in docs.columns if c != "text"]])
-    cut = cut.where("n_removed < n_words").withColumnRenamed("left", "text").select(*docs.columns)
-    return same.unionByName(cut)
+    rows, changed = repeated_words(docs)
+    rows = rows.join(cut_texts(changed).drop("kept_sha256"), "doc_id", "left").dropDuplicates(["doc_id"])
+    gone = (~F.col("first") & (F.col("n_words") >= WINDOW_WORDS)) | F.coalesce(F.col("n_removed") == F.col("n_words"), F.lit(False))
+    fate = rows.where(gone | F.col("left").isNotNull()).select(F.col("doc_id").alias("cut_id"), gone.alias("gone"), "left")
+    kept = docs.join(fate, docs["doc_id"] == fate["cut_id"], "left").where("gone is null or not gone")
+    return kept.withColumn("text", F.coalesce("left", "text")).select(*docs.columns)
