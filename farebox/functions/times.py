@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 # Accepted timestamp text: date, a space or T, time with hour 0-23, optional fraction.
 TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]([01]\d|2[0-3]):\d{2}:\d{2}(\.\d+)?$"
 
+# What is trimmed from around a value.
+WHITE_SPACE = " \t\n\r\v\f"
+
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
@@ -63,7 +66,7 @@ def parse_timestamp_text(c: str | Column) -> Column:
     ``HH:MM:SS`` with hour 0-23 and an optional fraction; impossible dates such
     as February 30 give NULL.  The fraction is kept to the microsecond.
     """
-    text = F.trim(_col(c))
+    text = F.trim(_col(c), F.lit(WHITE_SPACE))
     parsed = F.regexp_replace(text, "T", " ").try_cast(T.TimestampNTZType())
     return F.when(text.rlike(TIMESTAMP_TEXT), parsed)
 

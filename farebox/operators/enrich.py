@@ -1,7 +1,6 @@
 """Lookups and dimension joins.
 
-Lookups are broadcast only after their row count is checked against a bound;
-a larger lookup is joined with a shuffle instead.  Every join here is a left
+Spark chooses each join by the lookup's size: small ones are broadcast.  Every join here is a left
 outer equi-join, so no fact row is ever lost.
 """
 
@@ -10,31 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is sent whole to every task.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-# Plans already proven small, by semantic hash: a lookup scanned again by a
-# later step or micro-batch is not counted again.
-_PROVEN_SMALL: dict[tuple[int, int], bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it holds at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap even when
-    the bound is exceeded; above the bound the planner picks a shuffle join.
-    A plan found small once is remembered for the life of the process.
-    """
-    key = (df.semanticHash(), max_rows)
-    small = _PROVEN_SMALL.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        if small:
-            _PROVEN_SMALL[key] = True
-    return F.broadcast(df) if small else df
-
-
 def lookup(
     df: DataFrame,
     dim: DataFrame,
@@ -49,7 +23,7 @@ def lookup(
 
     Codes missing from ``dim`` keep their value and get ``default``.
     """
-    small = bounded_broadcast(dim.select(F.col(dim_key).alias("__k"), F.col(label).alias("__label")))
+    small = (dim.select(F.col(dim_key).alias("__k"), F.col(label).alias("__label")))
     keyed = df.withColumn(key, F.coalesce(F.col(key), F.lit(null_key).cast(df.schema[key].dataType)))
     joined = keyed.join(small, keyed[key] == small["__k"], "left")
     return joined.withColumn(out, F.coalesce(F.col("__label"), F.lit(default))).drop("__k", "__label")
@@ -72,5 +46,5 @@ def join_dimension(
         F.col(dim_key).alias(tag),
         *[F.col(src).alias(name) for name, src in attributes.items()],
     )
-    small = bounded_broadcast(renamed)
+    small = (renamed)
     return df.join(small, df[key] == small[tag], "left").drop(tag)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions.times import ntz_literal
-from farebox.operators.enrich import bounded_broadcast
 
 
 def not_null(df: DataFrame, column: str) -> DataFrame:
@@ -45,7 +44,7 @@ def accepted_values(df: DataFrame, column: str, values: Sequence[object]) -> Dat
 
 def relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """Child rows whose non-NULL ``column`` has no ``parent.field`` (an anti join)."""
-    keys = bounded_broadcast(parent.select(F.col(field).alias("__parent_key")).distinct())
+    keys = (parent.select(F.col(field).alias("__parent_key")).distinct())
     return child.where(F.col(column).isNotNull()).join(
         keys, F.col(column) == F.col("__parent_key"), "left_anti"
     )

@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 from farebox import schemas as S
 from farebox.functions.times import month_date, ns_to_timestamp, ntz_literal, parse_timestamp_text
-from farebox.operators.enrich import bounded_broadcast
 from farebox.operators.quality import freshness_status, age_hours, relationships
 from farebox.sources.raw_load import REJECT_COLUMN, typed_with_reasons
 
@@ -177,10 +176,10 @@ def unmapped_codes(fact: DataFrame, payments: DataFrame, zones: DataFrame) -> Da
     emits one (kind, code) pair per unmapped code, and the pairs are counted
     with map-side combining.
     """
-    pay = bounded_broadcast(payments.select(F.col("payment_type").cast("int").alias("__p")).distinct())
+    pay = (payments.select(F.col("payment_type").cast("int").alias("__p")).distinct())
     zone_ids = zones.select(F.col("locationid").cast("int").alias("__z")).distinct()
-    pz = bounded_broadcast(zone_ids.withColumnRenamed("__z", "__pz"))
-    dz = bounded_broadcast(zone_ids.withColumnRenamed("__z", "__dz"))
+    pz = (zone_ids.withColumnRenamed("__z", "__pz"))
+    dz = (zone_ids.withColumnRenamed("__z", "__dz"))
     j = (
         fact.select("service_type", "vendor_id", "payment_type", "pickup_location_id", "dropoff_location_id")
         .join(pay, F.col("payment_type") == F.col("__p"), "left")

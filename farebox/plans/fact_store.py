@@ -34,20 +34,16 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
     return read_partitioned(spark, path, S.FACT_CONTRACT.fieldNames())
 
 
-def upsert_fact(spark: SparkSession, path: str, batch: DataFrame, staging_path: str | None = None) -> int:
+def upsert_fact(spark: SparkSession, path: str, batch: DataFrame) -> int:
     """Merge fact rows on ``trip_id``: matches are replaced, the rest inserted, nothing deleted.
 
     Only the pickup months present in the batch are rewritten; other months
     keep their files untouched.  A batch may add columns (NULL on older rows)
-    but may not drop or retype contract columns.  ``staging_path`` keeps a
-    copy of the merged months while they are swapped in.
+    but may not drop or retype contract columns.
     """
-    missing = [c for c in S.FACT_CONTRACT.fieldNames() if c not in batch.columns]
-    if missing:
-        raise ValueError(f"batch lacks fact columns {missing}")
-    return merge_months(
-        spark, path, batch, "trip_id", "pickup_datetime", S.FACT_CONTRACT.fieldNames(), staging_path
-    )
+    declared = [c for c in S.FACT_CONTRACT.fieldNames() if c in batch.columns]
+    assert_contract(batch.select(*declared), S.FACT_CONTRACT)
+    return merge_months(spark, path, batch, "trip_id", "pickup_datetime", S.FACT_CONTRACT.fieldNames())
 
 
 def check_candidate(spark: SparkSession, candidate: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.sources.raw_load import load_green
 from farebox.sources.seeds import payment_lookup, zone_lookup
-from farebox.sources.tables import read_table, widen
+from farebox.sources.tables import read_table
 
 
 @dataclass(frozen=True)
@@ -22,7 +22,7 @@ class Sources:
 
     @property
     def green_loaded(self) -> DataFrame:
-        """Raw green rows that a typed load keeps (unconvertible rows skipped)."""
+        """Typed raw green rows with valid times."""
         return load_green(self.green)
 
     @property
@@ -35,14 +35,10 @@ class Sources:
 
 
 def read_sources(spark: SparkSession, tables_dir: str) -> Sources:
-    """Scan ``green_trips``, ``yellow_trips``, ``taxi_zones`` and ``payment_types``.
-
-    The trip tables are widened to the cluster's cores when their files split
-    into fewer tasks (see ``widen``).
-    """
+    """Scan ``green_trips``, ``yellow_trips``, ``taxi_zones`` and ``payment_types``."""
     return Sources(
-        green=widen(read_table(spark, tables_dir, "green_trips")),
-        yellow=widen(read_table(spark, tables_dir, "yellow_trips")),
+        green=read_table(spark, tables_dir, "green_trips"),
+        yellow=read_table(spark, tables_dir, "yellow_trips"),
         zones=read_table(spark, tables_dir, "taxi_zones"),
         payments=read_table(spark, tables_dir, "payment_types"),
     )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox import schemas as S
+from farebox.functions.casts import money
 from farebox.operators.aggregate import high_water_mark, row_counts
 from farebox.plans import audits as A
 from farebox.plans import backfill as B
@@ -22,7 +23,7 @@ from farebox.plans.build import build_models, payment_codes_ok
 from farebox.plans.fact_store import partition_sizes, read_fact, write_fact
 from farebox.plans.inputs import Sources, read_sources
 from farebox.sources.raw_load import green_rejects
-from farebox.sources.tables import new_run_dir, read_table, store, table_path, widen, write_parquet
+from farebox.sources.tables import new_run_dir, read_table, store, table_path, write_parquet
 
 # Moment at which source freshness is measured by default: the first instant
 # after the last monthly file of the yellow service.
@@ -52,6 +53,14 @@ def fact(src: Sources, window=None) -> DataFrame:
     return M.fact_trips(deduplicated(src, window), M.dim_zones(src.zone_lookup))
 
 
+def trips_with_surcharge(src: Sources) -> DataFrame:
+    """Deduplicated trips with the congestion surcharge, which the fact leaves out."""
+    keep = ("congestion_surcharge",)
+    rows = M.trips_unioned(M.stg_green(src.green_loaded, keep=keep), M.stg_yellow(src.yellow, keep=keep), keep)
+    rows = rows.withColumn("congestion_surcharge", money("congestion_surcharge"))
+    return M.trips_deduplicated(rows, src.payment_lookup, carry=keep)
+
+
 def store_fact(spark: SparkSession, fact_df: DataFrame, path: str) -> DataFrame:
     """Write the contract-checked fact partitioned by pickup month; return a scan of it."""
     write_fact(fact_df, path)
@@ -129,10 +138,10 @@ def seed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lake_revenue_report(spark: SparkSession, green_path: str, yellow_path: str, output: str) -> DataFrame:
-    """Read both lake folders with their declared schemas, write the monthly
+    """Read both lake folders (green codes and times in any stored type), write the monthly
     location revenue report to ``output`` (replacing earlier output), return it."""
-    green = widen(spark.read.schema(S.GREEN_LAKE).parquet(green_path))
-    yellow = widen(spark.read.schema(S.YELLOW_LAKE).parquet(yellow_path))
+    green = spark.read.parquet(green_path)
+    yellow = spark.read.schema(S.YELLOW_LAKE).parquet(yellow_path)
     green = green.withColumn("source_file", F.lit(None).cast("string"))
     yellow = yellow.withColumn("source_file", F.lit(None).cast("string"))
     write_parquet(R.lake_location_revenue(green, yellow), output)
@@ -221,7 +230,8 @@ def zone_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pickup_high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest pickup in the trip fact, the mark for the next incremental load."""
-    return high_water_mark(fact(read_sources(spark, tables_dir)), "pickup_datetime")
+    # Deduplication keeps a row of every pickup time, so the staged rows have the same newest one.
+    return high_water_mark(unioned(read_sources(spark, tables_dir)), "pickup_datetime")
 
 
 # ------------------------------------------------------------ fact reports
@@ -262,7 +272,7 @@ def pickup_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_anomalies_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month and service: refunds, zero fares and distances, reversed times, bad totals."""
-    return R.fact_anomalies_by_month(fact(read_sources(spark, tables_dir)))
+    return R.fact_anomalies_by_month(trips_with_surcharge(read_sources(spark, tables_dir)))
 
 
 def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 from farebox.functions.times import month_date, month_start, ns_to_timestamp, parse_timestamp_text
 from farebox.operators.aggregate import mean, total
 from farebox.operators.combine import union_common
-from farebox.operators.enrich import bounded_broadcast
 
 # Charges summed by the lake report, with their output names.
 LAKE_MEASURES = {
@@ -110,7 +109,7 @@ def monthly_vendor_revenue(fact: DataFrame, vendors: DataFrame) -> DataFrame:
         total("total_amount", "revenue_monthly_total_amount"),
         mean("trip_distance", "avg_trip_distance"),
     )
-    names = bounded_broadcast(vendors.select(F.col("vendor_id").alias("__v"), "vendor_name"))
+    names = (vendors.select(F.col("vendor_id").alias("__v"), "vendor_name"))
     joined = agg.join(names, agg["vendor_id"].eqNullSafe(names["__v"]), "left")
     return joined.select(
         "vendor_id", "vendor_name", "revenue_month", "service_type",
@@ -218,18 +217,18 @@ def pickup_hour_profile(fact: DataFrame) -> DataFrame:
     )
 
 
-def fact_anomalies_by_month(fact: DataFrame) -> DataFrame:
-    """Per pickup month and service: fact trips whose values look wrong.
+def fact_anomalies_by_month(trips: DataFrame) -> DataFrame:
+    """Per pickup month and service: deduplicated trips whose values look wrong.
 
     Counts trips with a negative total (refunds), a zero fare, a zero
     distance, a dropoff before the pickup, no dropoff, and a total that
-    differs from the sum of its parts; all are kept in the fact, so this
+    differs from the sum of its parts, the congestion surcharge included; all are kept in the fact, so this
     shows how much of each month's revenue rests on them.
     """
     parts = sum((F.coalesce(F.col(c), F.lit(0)) for c in (
-        "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee", "improvement_surcharge"
+        "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee", "improvement_surcharge", "congestion_surcharge"
     )), F.lit(0))
-    return fact.groupBy(
+    return trips.groupBy(
         month_date("pickup_datetime").alias("revenue_month"), F.col("service_type")
     ).agg(
         F.count(F.lit(1)).alias("trips"),

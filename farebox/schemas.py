@@ -114,38 +114,12 @@ GREEN_RAW = struct(
     "trip_type bigint, congestion_surcharge double"
 )
 
-# Green columns that must convert for a row to load, in the order they are checked.
-GREEN_CHECKED = (
-    "VendorID",
-    "lpep_pickup_datetime",
-    "lpep_dropoff_datetime",
-    "RatecodeID",
-    "passenger_count",
-    "payment_type",
-    "trip_type",
-)
+# Green times: a raw row without valid ones is no trip.
+GREEN_TIMES = ("lpep_pickup_datetime", "lpep_dropoff_datetime")
 
-# Columns shared by both services' raw rows, used by the lake revenue report.
-LAKE_COMMON = (
-    "VendorID",
-    "pickup_datetime",
-    "dropoff_datetime",
-    "passenger_count",
-    "trip_distance",
-    "RatecodeID",
-    "store_and_fwd_flag",
-    "PULocationID",
-    "DOLocationID",
-    "payment_type",
-    "fare_amount",
-    "extra",
-    "mta_tax",
-    "tip_amount",
-    "tolls_amount",
-    "improvement_surcharge",
-    "total_amount",
-    "congestion_surcharge",
-)
+# Green columns that must convert for a row to load, in the order they are checked.
+_CHECKED_FIRST = ("VendorID", *GREEN_TIMES, "RatecodeID", "passenger_count", "payment_type", "trip_type")
+GREEN_CHECKED = (*_CHECKED_FIRST, *(c for c in GREEN_RAW.fieldNames() if c not in _CHECKED_FIRST))
 
 ZONE_LOOKUP = struct("locationid int, borough string, zone string, service_zone string")
 PAYMENT_LOOKUP = struct("payment_type int, description string")

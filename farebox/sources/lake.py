@@ -96,7 +96,8 @@ def convert_month(
     df = read_csv(spark, source, schema).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         checked = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.hash(*df.columns)).alias("h")).first()
-        df.write.mode("errorifexists").parquet(target)
+        # Only what a stopped conversion left can stand there: finished months are skipped.
+        df.write.mode("overwrite").parquet(target)
     finally:
         df.unpersist()
     return int(checked["n"])

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions.casts import whole_long_or_null
-from farebox.functions.times import ns_to_timestamp, parse_timestamp_text
-from farebox.schemas import GREEN_CHECKED, GREEN_RAW
+from farebox.functions.times import WHITE_SPACE, ns_to_timestamp, parse_timestamp_text
+from farebox.schemas import GREEN_CHECKED, GREEN_RAW, GREEN_TIMES
 
 REJECT_COLUMN = "_failed_column"
 REJECT_VALUE = "_raw_value"
@@ -30,7 +30,7 @@ def _convert(src: Column, src_type: T.DataType, target: T.DataType) -> Column:
         if isinstance(src_type, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
             return src.cast(T.LongType())
         if isinstance(src_type, T.StringType):
-            return whole_long_or_null(F.trim(src).try_cast(T.DoubleType()))
+            return whole_long_or_null(F.trim(src, F.lit(WHITE_SPACE)).try_cast(T.DoubleType()))
         return whole_long_or_null(src.cast(T.DoubleType()))
     if isinstance(target, T.TimestampNTZType):
         if isinstance(src_type, T.StringType):
@@ -40,7 +40,7 @@ def _convert(src: Column, src_type: T.DataType, target: T.DataType) -> Column:
         return src.cast(T.TimestampNTZType())
     if isinstance(target, T.DoubleType):
         if isinstance(src_type, T.StringType):
-            return F.trim(src).try_cast(T.DoubleType())
+            return F.trim(src, F.lit(WHITE_SPACE)).try_cast(T.DoubleType())
         return src.cast(T.DoubleType())
     return src.cast(target)
 
@@ -117,11 +117,13 @@ def split_rejects(
 
 
 def load_green(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Rows of raw green data that a typed load keeps, as the typed raw table.
+    """Raw green rows with valid times, as the typed raw table, for staging.
 
-    ``keep`` names input columns (such as ``source_file``) to carry along.
+    Other values that don't convert are NULL here; only the raw table's own load
+    rejects their rows.  ``keep`` names input columns (such as ``source_file``)
+    to carry along.
     """
-    marked = typed_with_reasons(df, keep=keep)
+    marked = typed_with_reasons(df, checked=GREEN_TIMES, keep=keep)
     return marked.where(F.col(REJECT_COLUMN).isNull()).select(*GREEN_RAW.fieldNames(), *keep)
 
 

@@ -42,18 +42,10 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
-def widen(df: DataFrame) -> DataFrame:
-    """Spread a batch scan over at least as many tasks as the cluster has cores.
-
-    A Parquet file splits only at row-group boundaries, so a small table with
-    one or two row groups would run all its per-row parsing on one or two
-    cores.  Such a scan gets a round-robin repartition; a scan that already
-    yields enough tasks (any large table) is left exactly as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def file_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark can reach."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -67,3 +67,8 @@ def test_partition_sizes_count_every_fact_row(spark, data_root):
     want = {r[0]: r[1] for r in fact.groupBy(month_date("pickup_datetime")).count().collect()}
     assert per_month == want
     assert all(r["files"] >= 1 and r["bytes"] > 0 for r in sizes.collect())
+
+
+def test_few_totals_differ_from_the_sum_of_their_parts(spark, sf_small):
+    found = jobs.fact_anomalies_by_month(spark, sf_small).selectExpr("sum(total_mismatch)", "sum(trips)").first()
+    assert 0 < found[0] < 0.05 * found[1]

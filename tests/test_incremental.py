@@ -8,10 +8,11 @@ import tempfile
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from farebox import schemas as S
-from farebox.operators.incremental import high_water_mark_value, newer_than
+from farebox.operators.incremental import PARTITION, high_water_mark_value, newer_than, pending_path
 from farebox.plans import jobs
 from farebox.plans import models as M
 from farebox.plans.backfill import incremental_load
@@ -75,3 +76,40 @@ def test_later_month_blocks_earlier_rows(spark):
     incremental_load(spark, path, feb, zones, f"{work}/1")
     incremental_load(spark, path, trips, zones, f"{work}/2")
     assert read_fact(spark, path).count() == 1
+
+
+def test_a_merge_that_stopped_half_way_is_completed_first(spark):
+    fact = jobs.fact(edge_sources(spark))
+    path = tempfile.mkdtemp(prefix="fact-") + "/fact"
+    upsert_fact(spark, path, fact)
+    before = sorted(map(str, read_fact(spark, path).collect()))
+    # As after a stop between deleting the old months and moving in the new ones.
+    spark.read.parquet(path).drop(PARTITION).write.mode("overwrite").parquet(pending_path(path))
+    month = sorted(glob.glob(f"{path}/pickup_month=2019-*"))[0]
+    os.rename(month, f"{tempfile.mkdtemp(prefix='gone-')}/month")
+    assert read_fact(spark, path).count() < len(before)
+    upsert_fact(spark, path, fact.limit(1))
+    assert sorted(map(str, read_fact(spark, path).collect())) == before
+
+
+def test_an_unreadable_table_is_never_replaced(spark):
+    fact = jobs.fact(edge_sources(spark))
+    path = tempfile.mkdtemp(prefix="fact-") + "/fact"
+    upsert_fact(spark, path, fact)
+    files = sorted(glob.glob(f"{path}/*/*.parquet"))
+    for f in files:
+        with open(f, "wb") as out:
+            out.write(b"PAR1")  # corrupted for this test
+    with pytest.raises(Exception):
+        upsert_fact(spark, path, fact.limit(1))
+    assert sorted(glob.glob(f"{path}/*/*.parquet")) == files
+
+
+def test_rows_without_a_pickup_month_survive_a_merge(spark):
+    fact = jobs.fact(edge_sources(spark))
+    path = tempfile.mkdtemp(prefix="fact-") + "/fact"
+    timeless = fact.withColumn("pickup_datetime", F.lit(None).cast("timestamp_ntz"))
+    upsert_fact(spark, path, timeless)
+    n = read_fact(spark, path).count()
+    upsert_fact(spark, path, timeless.limit(1).withColumn("trip_id", F.lit("new")))
+    assert read_fact(spark, path).count() == n + 1
