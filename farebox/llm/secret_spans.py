@@ -157,14 +157,14 @@ def train_secrets(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS, reach: int
         at = at[row[at - reach] == row[at + reach]]
         near = at[:, None] + np.arange(-reach, reach + 1)
         packed = np.concatenate([x[near].reshape(len(at), -1), tags[near].astype(np.uint8)], axis=1, dtype=np.uint8)
-        # Equal windows teach once for each text slice: their number is no evidence.
+        # Equal windows teach once, so copied texts count no more than others.
         return {"window": pa.array([w.tobytes() for w in np.unique(packed, axis=0)], pa.binary())}
 
     found = map_texts(sample, "text", [], windows, "window binary").distinct().orderBy("window").collect()
     width = 2 * reach + 1
-    table = np.frombuffer(b"".join(r[0] for r in found), np.uint8).reshape(len(found), -1)
-    if not len(found):
+    if not found:
         return Field(np.zeros((1, 3), np.float32), np.zeros((3, 3)))
+    table = np.frombuffer(b"".join(r[0] for r in found), np.uint8).reshape(len(found), -1)
     return fit(table[:, :-width].reshape(len(found), width, -1), table[:, -width:])
 
 
