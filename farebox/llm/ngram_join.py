@@ -3,8 +3,9 @@
 Two sets with a Jaccard similarity of at least 0.8 share a token among the first
 fifth of each, whatever order all tokens are put in.  So a pair is a candidate only
 if it passes this prefix test under several different orders, and only candidates
-are verified.  The first order is by hash and removes documents that share nothing.
-The others put the most frequent tokens last, so common passages seldom
+are verified.  The first order is by hash and removes single documents: with a
+prefix half as long again, a similar pair shares a third of it, so a document that
+shares less with all others together has no partner.  The later orders put the most frequent tokens last, so common passages seldom
 make candidates.
 
 Texts with equal sets count as one.  In a group of near copies every member is first
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from farebox.llm.components import components
 from farebox.llm.jobs_support import map_texts, stored
-from farebox.llm.sharing import rows_that_share
+from farebox.llm.sharing import shared_keys
 from farebox.llm.text_arrays import Texts, fold, mix, run_hashes, signed, words
 
 SHINGLE_WORDS = 5
@@ -51,16 +52,23 @@ def shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.searchsorted(row[new], np.arange(len(texts) + 1))
 
 
-def prefixes(tokens: np.ndarray, first: np.ndarray, seed: int, last: np.ndarray | None = None) -> np.ndarray:
-    """Positions of each row's prefix when tokens are ordered by a seeded hash, ``last`` ones at the end."""
+def spare(n):
+    """How many tokens of a set of ``n`` a similar set may lack."""
+    return n - -(-PERCENT * n // 100)
+
+
+def prefixes(tokens: np.ndarray, first: np.ndarray, seed: int, last: np.ndarray | None = None, common: np.ndarray | int = 1) -> np.ndarray:
+    """Positions of each row's prefix when tokens are ordered by a seeded hash, ``last`` ones at the end.
+
+    Similar sets have at least ``common`` tokens in both their prefixes.
+    """
     row = np.repeat(np.arange(len(first) - 1), np.diff(first))
     rank = mix(tokens ^ np.uint64(seed)) >> np.uint64(1)
     if last is not None and len(last):
         at = np.minimum(np.searchsorted(last, tokens), len(last) - 1)
         rank |= (last[at] == tokens).astype(np.uint64) << np.uint64(63)
     order = np.lexsort((rank, row))
-    n = np.diff(first)
-    keep = n - -(-PERCENT * n // 100) + 1
+    keep = spare(np.diff(first)) + common
     return order[np.arange(len(order)) - first[row] < keep[row]]
 
 
@@ -81,13 +89,17 @@ def candidate_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
 
     def first_order(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         tokens, first = shingles(texts)
-        at = prefixes(tokens, first, 0)
+        at = prefixes(tokens, first, 0, common=spare(np.diff(first)) // 2 + 1)
         row = np.repeat(np.arange(len(texts)), np.diff(first))
         return tokens[at], row[at], np.ones(len(at), bool)
 
     expected = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    sharing = rows_that_share(docs, first_order, expected // 5)
-    chosen = sets.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("doc_id")).join(sharing, "doc_id", "left_semi")
+    sharing = shared_keys(docs, first_order, expected * 3 // 10)
+    # The partner may be smaller, and then it is the smaller set's share that counts.
+    smallest = F.ceil(F.col("n") * PERCENT / 100)
+    enough = F.floor((smallest - F.ceil(smallest * PERCENT / 100)) / 2) + 1
+    chosen = sets.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
+    chosen = chosen.join(sharing, "doc_id").where(F.col("shared") >= enough).select("set", "doc_id")
     texts = docs.select("doc_id", "text").join(chosen, "doc_id")
 
     def tokens_of(texts: Texts, rows: list[pa.Array]) -> dict[str, pa.Array]:

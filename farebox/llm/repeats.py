@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.jobs_support import map_texts, stored
-from farebox.llm.sharing import rows_that_share
+from farebox.llm.sharing import packed_runs, read, shared_keys
 from farebox.llm.text_arrays import Texts, fold, run_hashes, words
 
 WINDOW_WORDS = 20
@@ -98,31 +98,18 @@ def repeated_windows(texts: DataFrame, n_words: int) -> DataFrame:
         start = np.concatenate([start[later], read(sure, "starts", "<i4")])
         group = doc % buckets
         order = np.lexsort((start, doc, group))
-        return packed_runs("group", group[order], doc[order], start[order])
+        return packed_runs("group", group[order], {"docs": doc[order].astype("<i8"), "starts": start[order].astype("<i4")})
 
     def gather(table: pa.Table) -> pa.Table:
         doc, start = read(table, "docs", "<i8"), read(table, "starts", "<i4")
         order = np.argsort(doc, kind="stable")
-        return packed_runs("doc_id", doc[order], doc[order], start[order]).drop_columns("docs")
+        return packed_runs("doc_id", doc[order], {"starts": start[order]})
 
     packed = map_texts(texts, "text", ["doc_id"], send, "bucket long, repeat boolean, hashes binary, docs binary, starts binary")
     found = packed.groupBy("bucket").applyInArrow(match, "group long, docs binary, starts binary")
     return found.groupBy("group").applyInArrow(gather, "doc_id long, starts binary")
 
 
-def read(table: pa.Table, column: str, kind: str) -> np.ndarray:
-    """The packed numbers of all rows of a column."""
-    return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
-
-
-def packed_runs(name: str, key: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> pa.Table:
-    """One row for each run of equal keys, with its documents and word numbers packed."""
-    at = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
-    ends = np.append(at[1:], len(key))[: len(at)]
-    cut = lambda a, kind: pa.array([a[i:j].astype(kind).tobytes() for i, j in zip(at, ends)], pa.binary())
-    return pa.table({name: pa.array(key[at], pa.int64()), "docs": cut(docs, "<i8"), "starts": cut(starts, "<i4")})
-
-
 def repeated_words(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """What each row may lose, and the texts (doc_id, text, starts) that lose a part.
 
@@ -133,7 +120,7 @@ def repeated_words(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     summary = stored(word_sequences(docs), "word-sequences")
     firsts = summary.groupBy("sequence").agg(F.min("doc_id").alias("first_id"))
     total = summary.agg(F.sum("n_words")).first()[0] or 0
-    chosen = firsts.select(F.col("first_id").alias("doc_id")).join(rows_that_share(docs, anchors, total), "doc_id", "left_semi")
+    chosen = firsts.select(F.col("first_id").alias("doc_id")).join(shared_keys(docs, anchors, total), "doc_id", "left_semi")
     texts = stored(docs.select(F.col("doc_id").cast("long"), "text").join(chosen, "doc_id", "left_semi"), "anchored-texts")
     windows_there = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     found = repeated_windows(texts, windows_there // 6)
