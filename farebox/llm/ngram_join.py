@@ -28,8 +28,9 @@ from farebox.llm.text_arrays import Texts, fold, mix, run_hashes, signed, words
 SHINGLE_WORDS = 5
 #: Sets link when 100 times their common tokens reach this share of all their tokens.
 PERCENT = 80
-#: How many of the most frequent tokens later orders put last: 8 MB of hashes.
-FREQUENT_TOKENS = 1_000_000
+#: How many of the most frequent tokens later orders put last: 0.8 MB of hashes.  The
+#: number only changes how many candidates there are, never the result.
+FREQUENT_TOKENS = 100_000
 ORDERS = (0x5851F42D4C957F2D, 0x14057B7EF767814F)
 
 
@@ -116,7 +117,7 @@ def candidate_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
 def with_prefixes(sets: DataFrame) -> DataFrame:
     """set, n and the prefix of each set under every later order."""
     counted = sets.select(F.explode("tokens").alias("token")).groupBy("token").count().where("count > 2")
-    frequent = counted.orderBy(F.desc("count"), "token").limit(FREQUENT_TOKENS).select("token").toPandas()["token"]
+    frequent = counted.orderBy(F.desc("count"), "token").limit(FREQUENT_TOKENS).select("token").toArrow()["token"]
     last = sets.sparkSession.sparkContext.broadcast(np.sort(frequent.to_numpy(np.int64).view(np.uint64)))
 
     def order(batches):
