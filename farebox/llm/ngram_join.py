@@ -118,7 +118,7 @@ def with_prefixes(sets: DataFrame) -> DataFrame:
     """set, n and the prefix of each set under every later order."""
     counted = sets.select(F.explode("tokens").alias("token")).groupBy("token").count().where("count > 2")
     frequent = counted.orderBy(F.desc("count"), "token").limit(FREQUENT_TOKENS).select("token").toArrow()["token"]
-    last = sets.sparkSession.sparkContext.broadcast(np.sort(frequent.to_numpy(np.int64).view(np.uint64)))
+    last = sets.sparkSession.sparkContext.broadcast(np.sort(frequent.to_numpy().view(np.uint64)))
 
     def order(batches):
         for batch in batches:
