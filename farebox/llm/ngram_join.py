@@ -58,16 +58,20 @@ def spare(n):
     return n - -(-PERCENT * n // 100)
 
 
-def prefixes(tokens: np.ndarray, first: np.ndarray, seed: int, last: np.ndarray | None = None, common: np.ndarray | int = 1) -> np.ndarray:
-    """Positions of each row's prefix when tokens are ordered by a seeded hash, ``last`` ones at the end.
+def prefixes(tokens: np.ndarray, first: np.ndarray, seed: int, frequent: tuple[np.ndarray, np.ndarray] | None = None, common: np.ndarray | int = 1) -> np.ndarray:
+    """Positions of each row's prefix when tokens are ordered by frequency and a seeded hash.
+
+    ``frequent`` has sorted tokens and the power of two of each one's count; the others
+    come before them.
 
     Similar sets have at least ``common`` tokens in both their prefixes.
     """
     row = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    rank = mix(tokens ^ np.uint64(seed)) >> np.uint64(1)
-    if last is not None and len(last):
-        at = np.minimum(np.searchsorted(last, tokens), len(last) - 1)
-        rank |= (last[at] == tokens).astype(np.uint64) << np.uint64(63)
+    rank = mix(tokens ^ np.uint64(seed)) >> np.uint64(6)
+    if frequent is not None and len(frequent[0]):
+        known, power = frequent
+        at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
+        rank |= np.where(known[at] == tokens, power[at], np.uint64(0)) << np.uint64(58)
     order = np.lexsort((rank, row))
     keep = spare(np.diff(first)) + common
     return order[np.arange(len(order)) - first[row] < keep[row]]
@@ -117,8 +121,10 @@ def candidate_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
 def with_prefixes(sets: DataFrame) -> DataFrame:
     """set, n and the prefix of each set under every later order."""
     counted = sets.select(F.explode("tokens").alias("token")).groupBy("token").count().where("count > 2")
-    frequent = counted.orderBy(F.desc("count"), "token").limit(FREQUENT_TOKENS).select("token").toArrow()["token"]
-    last = sets.sparkSession.sparkContext.broadcast(np.sort(frequent.to_numpy().view(np.uint64)))
+    frequent = counted.orderBy(F.desc("count"), "token").limit(FREQUENT_TOKENS).select("token", F.log2("count").cast("long").alias("power")).toArrow()
+    token, power = (frequent[c].to_numpy().view(np.uint64) for c in ("token", "power"))
+    by_token = np.argsort(token)
+    shared = sets.sparkSession.sparkContext.broadcast((token[by_token], power[by_token]))
 
     def order(batches):
         for batch in batches:
@@ -128,7 +134,7 @@ def with_prefixes(sets: DataFrame) -> DataFrame:
             first = first - first[0]
             out = {"set": batch.column(0), "n": batch.column(1)}
             for name, seed in zip(("one", "two"), ORDERS):
-                at = np.sort(prefixes(values, first, seed, last.value))
+                at = np.sort(prefixes(values, first, seed, shared.value))
                 out[name] = pa.ListArray.from_arrays(pa.array(np.searchsorted(at, first), pa.int32()), signed(values[at]))
             yield pa.RecordBatch.from_arrays(list(out.values()), names=list(out))
 
