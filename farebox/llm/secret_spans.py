@@ -23,6 +23,8 @@ from farebox.llm.jobs_support import map_texts
 from farebox.llm.text_arrays import WHITE_SPACE, Texts, range_hashes, runs_by_class, text_slices
 
 ASSIGN = re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE)
+#: One of these stands in every match of ASSIGN, in either case.
+ASSIGN_WORDS = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 ACCESS = re.compile(rb"AKIA[A-Z0-9]{14,}")
 HEX_LENGTH = 16
 VALUE_LENGTH = 12
@@ -58,10 +60,14 @@ class Field:
 def pattern_spans(texts: Texts) -> list[tuple[int, int, int, int]]:
     """(start byte, kind, end byte, first byte of the secret) of every pattern's finds, in order."""
     own = texts.data.tobytes()
+    lower = own.lower()
     found = []
     for a, b in zip(texts.offsets[:-1].tolist(), texts.offsets[1:].tolist()):
-        found += [(m.start(), 0, m.end(), m.start(2)) for m in ASSIGN.finditer(own, a, b) if m.end(2) - m.start(2) >= VALUE_LENGTH]
-        found += [(m.start(), 1, m.end(), m.start()) for m in ACCESS.finditer(own, a, b)]
+        # A plain search for the pattern's words is far faster than the pattern.
+        if any(lower.find(word, a, b) >= 0 for word in ASSIGN_WORDS):
+            found += [(m.start(), 0, m.end(), m.start(2)) for m in ASSIGN.finditer(own, a, b) if m.end(2) - m.start(2) >= VALUE_LENGTH]
+        if own.find(b"AKIA", a, b) >= 0:
+            found += [(m.start(), 1, m.end(), m.start()) for m in ACCESS.finditer(own, a, b)]
     starts, ends = runs_by_class(texts, _IS_HEX)
     long = ends - starts >= HEX_LENGTH
     found += [(a, 2, b, a) for a, b in zip(starts[long].tolist(), ends[long].tolist())]
@@ -179,7 +185,9 @@ def decode(field: Field, x: np.ndarray, row: np.ndarray) -> np.ndarray:
         return tags
     e = x.astype(np.float32) @ field.emission
     t = field.transition
-    open_ = np.flatnonzero(e[:, OUTSIDE] - e[:, BEGIN:].max(axis=1) <= 2 * (t.max() - t.min()))
+    # The most that any neighbours' transitions can favour each tag over outside.
+    favour = np.maximum((t[:, BEGIN:] - t[:, :BEGIN]).max(axis=0), 0) + np.maximum((t[BEGIN:] - t[:BEGIN]).max(axis=1), 0)
+    open_ = np.flatnonzero((e[:, :BEGIN] - e[:, BEGIN:] <= favour).any(axis=1))
     for chain in np.split(open_, np.flatnonzero((np.diff(open_) > 1) | (np.diff(row[open_]) > 0)) + 1):
         if not len(chain):
             continue
