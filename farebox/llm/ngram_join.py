@@ -5,12 +5,15 @@ fifth of each, whatever order all tokens are put in.  So a pair is a candidate o
 if it passes this prefix test under several different orders, and only candidates
 are verified.  The first order is by hash and removes single documents: with a
 prefix half as long again, a similar pair shares a third of it, so a document that
-shares less with all others together has no partner.  The later orders put the most frequent tokens last, so common passages seldom
-make candidates.
+shares less with all others together has no partner.  The later orders put the most
+frequent tokens last, so common passages seldom make candidates.
 
 Texts with equal sets count as one.  In a group of near copies every member is first
-compared with one of them, and all pairs are only formed between sets that are still
-apart after that.  No link is lost, and large groups cost one comparison a member.
+compared with the set whose tokens are the most frequent, as a rule the text that the
+others were made from.  All pairs are only formed between sets that are still apart
+after that.  There each set brings a parity bitmap of its tokens: two bitmaps differ in
+no more bits than the sets do in tokens, so members that have drifted too far from each
+other are told apart without a look at their tokens.  No link is lost.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ PERCENT = 80
 #: number only changes how many candidates there are, never the result.
 FREQUENT_TOKENS = 100_000
 ORDERS = (0x5851F42D4C957F2D, 0x14057B7EF767814F)
+#: 64-bit columns that hold a set's parity bitmap.
+BITMAP = ("bits_0", "bits_1", "bits_2", "bits_3")
 
 
 def shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -118,8 +123,16 @@ def candidate_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     return map_texts(texts, "text", ["set"], tokens_of, "set long, n long, tokens array<long>").dropDuplicates(["set"])
 
 
+def parity_bitmaps(tokens: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
+    """For each row and bit, whether an odd number of its tokens fall on that bit."""
+    width = 64 * len(BITMAP)
+    bit = (mix(tokens) % np.uint64(width)).astype(np.int64)
+    odd = np.bincount(row * width + bit, minlength=rows * width) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64).reshape(rows, len(BITMAP))
+
+
 def with_prefixes(sets: DataFrame) -> DataFrame:
-    """set, n and the prefix of each set under every later order."""
+    """set, n, how rare its tokens are, its bitmap, and its prefix under every later order, first token first."""
     counted = sets.select(F.explode("tokens").alias("token")).groupBy("token").count().where("count > 2")
     frequent = counted.orderBy(F.desc("count"), "token").limit(FREQUENT_TOKENS).select("token", F.log2("count").cast("long").alias("power")).toArrow()
     token, power = (frequent[c].to_numpy().view(np.uint64) for c in ("token", "power"))
@@ -132,13 +145,26 @@ def with_prefixes(sets: DataFrame) -> DataFrame:
             first = tokens.offsets.to_numpy().astype(np.int64)
             values = tokens.values.to_numpy().view(np.uint64)[first[0] : first[-1]]
             first = first - first[0]
-            out = {"set": batch.column(0), "n": batch.column(1)}
+            row = np.repeat(np.arange(len(batch)), np.diff(first))
+            known, power = shared.value
+            at = np.minimum(np.searchsorted(known, values), max(len(known) - 1, 0))
+            powers = np.where(known[at] == values, power[at], np.uint64(0)) if len(known) else np.zeros(len(values))
+            rarity = -np.bincount(row, powers, len(batch)) / np.maximum(np.diff(first), 1)
+            out = {"set": batch.column(0), "n": batch.column(1), "rarity": pa.array(rarity)}
+            out |= zip(BITMAP, map(pa.array, parity_bitmaps(values, row, len(batch)).T.copy()))
             for name, seed in zip(("one", "two"), ORDERS):
-                at = np.sort(prefixes(values, first, seed, shared.value))
-                out[name] = pa.ListArray.from_arrays(pa.array(np.searchsorted(at, first), pa.int32()), signed(values[at]))
+                at = prefixes(values, first, seed, shared.value)
+                out[name] = pa.ListArray.from_arrays(pa.array(np.searchsorted(np.sort(at), first), pa.int32()), signed(values[at]))
             yield pa.RecordBatch.from_arrays(list(out.values()), names=list(out))
 
-    return sets.mapInArrow(order, "set long, n long, one array<long>, two array<long>")
+    bits = ", ".join(f"{b} long" for b in BITMAP)
+    return sets.mapInArrow(order, f"set long, n long, rarity double, {bits}, one array<long>, two array<long>")
+
+
+def in_second_order(pairs: DataFrame, ordered: DataFrame) -> DataFrame:
+    """The pairs (a, b) that share a prefix token under the second order too."""
+    side = lambda name: ordered.select(F.col("set").alias(name), F.col("two").alias(f"two_{name}"))
+    return pairs.join(side("b"), "b").join(side("a"), "a").where(F.arrays_overlap("two_a", "two_b")).select("a", "b")
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -149,8 +175,11 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * common >= PERCENT * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
 
 
-def alike_in_size(a: str, b: str) -> F.Column:
-    return (100 * F.col(a) >= PERCENT * F.col(b)) & (100 * F.col(b) >= PERCENT * F.col(a))
+def may_link(a: str, b: str) -> F.Column:
+    """Whether sizes and bitmaps of two structs leave room for enough common tokens."""
+    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    differ = sum((F.bit_count(F.col(f"{a}.{x}").bitwiseXOR(F.col(f"{b}.{x}"))) for x in BITMAP), F.lit(0))
+    return (100 * n >= PERCENT * m) & (100 * m >= PERCENT * n) & ((100 + PERCENT) * (n + m - differ) >= 2 * PERCENT * (n + m))
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -162,23 +191,24 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     sets = stored(shingle_sets(docs), "shingle-sets")
     full = stored(candidate_sets(docs, sets), "candidate-sets")
     ordered = stored(with_prefixes(full), "prefixes")
-    holders = ordered.select("set", "n", F.explode("one").alias("token"))
-    hubs = holders.groupBy("token").agg(F.min(F.struct("set", "n")).alias("hub"), F.count("*").alias("holders")).where("holders > 1")
-    near_hub = holders.join(hubs, "token").select(F.col("set").alias("a"), F.col("hub.set").alias("b"), "n", F.col("hub.n").alias("m"))
-    near_hub = stored(near_hub.where((F.col("a") != F.col("b")) & alike_in_size("n", "m")).select("a", "b").distinct(), "hub-pairs")
-    links = stored(verified(near_hub, full), "hub-links")
+    described = F.struct("rarity", "set", "n", *BITMAP)
+    holders = ordered.select(described.alias("a"), F.explode("one").alias("token"))
+    hubs = holders.groupBy("token").agg(F.min("a").alias("b"), F.count("*").alias("holders")).where("holders > 1")
+    near_hub = holders.join(hubs, "token").where((F.col("a.set") != F.col("b.set")) & may_link("a", "b"))
+    near_hub = near_hub.select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct()
+    links = stored(verified(in_second_order(near_hub, ordered), full), "hub-links")
     roots = components(links)
 
     grouped = ordered.join(roots, ordered["set"] == roots["node"], "left").withColumn("root", F.coalesce("root", "set"))
-    passed = None
-    for name in ("one", "two"):
-        held = grouped.select("set", "n", "root", F.explode(name).alias("token"))
-        apart = held.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("token")
-        held = held.join(apart, "token")
-        a = held.select("token", F.col("set").alias("a"), F.col("n").alias("n"), F.col("root").alias("root_a"))
-        b = held.select("token", F.col("set").alias("b"), F.col("n").alias("m"), F.col("root").alias("root_b"))
-        pairs = a.join(b, "token").where((F.col("root_a") < F.col("root_b")) & alike_in_size("n", "m")).select("a", "b").distinct()
-        passed = pairs if passed is None else passed.join(pairs, ["a", "b"])
+    held = grouped.select(F.struct("n", "set", "root", *BITMAP).alias("a"), F.posexplode("one").alias("place", "token"))
+    apart = held.groupBy("token").agg(F.min("a.root").alias("low"), F.max("a.root").alias("high")).where("low < high").select("token")
+    held = held.join(apart, "token")
+    # Of a similar pair, the smaller set has a common token in its first ninth already.
+    early = F.col("place") <= F.floor(F.col("a.n") * (100 - PERCENT) / (100 + PERCENT))
+    smaller = held.where(early).select("token", F.col("a").alias("b"))
+    in_order = (F.col("b.n") < F.col("a.n")) | ((F.col("b.n") == F.col("a.n")) & (F.col("b.set") < F.col("a.set")))
+    pairs = held.join(smaller, "token").where(in_order & (F.col("a.root") != F.col("b.root")) & may_link("a", "b"))
+    passed = in_second_order(pairs.select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct(), ordered)
     more = stored(verified(passed, full), "late-links")
     if more.take(1):
         roots = components(links.union(more))
