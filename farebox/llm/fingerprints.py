@@ -110,13 +110,14 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     low, high, n = docs.where("doc_id is not null").agg(F.min("key"), F.max("key"), F.count("*")).first()
     width = max(1, ((high or 0) - (low or 0)) * DOCUMENTS_A_RANGE // max(1, n))
     group = F.floor((F.greatest("key", F.lit(low or 0)) - F.lit(low or 0)) / F.lit(width))
-    firsts = docs.select("key").groupBy(group.alias("range")).agg(F.min("key").alias("key"))
+    docs = docs.withColumn("range", group)
     order = Window.partitionBy(F.lit(0)).orderBy("range")
     last = F.max("range").over(Window.partitionBy(F.lit(0)))
-    firsts = firsts.select("key", F.coalesce(F.lag("range").over(order), last).alias("lent_to"))
-    rows = docs.withColumn("range", group).join(firsts, "key", "left")
-    places = F.array(F.struct(F.col("range"), F.lit(False).alias("lent")), F.struct(F.col("lent_to").alias("range"), F.lit(True).alias("lent")))
-    rows = rows.select("doc_id", "key", "text", F.inline(places)).where("range is not null")
+    before = docs.select("range").distinct().select("range", F.coalesce(F.lag("range").over(order), last).alias("lent_to"))
+    # Each task sends one text for each range it reads, not all of them.
+    firsts = docs.groupBy("range").agg(F.min(F.struct("key", "text")).alias("first")).join(before, "range")
+    lent = firsts.select(F.lit(None).alias("doc_id"), "first.key", "first.text", F.col("lent_to").alias("range"), F.lit(True).alias("lent"))
+    rows = docs.select("doc_id", "key", "text", "range", F.lit(False).alias("lent")).union(lent)
     following = F.lead("text").over(Window.partitionBy("range").orderBy("lent", "key", "text"))
     return rows.withColumn("next_text", following).where("not lent").select("doc_id", "text", "next_text")
 
