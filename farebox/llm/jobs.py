@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import fingerprints, licences, ngram_join, packing, piece_codec, quality, repeats, search, secret_spans, sharding
+from farebox.llm import filter_audit, fingerprints, licences, manifest, ngram_join, packing, partition_search, piece_codec, quality, repeats, search, secret_spans, sharding
 from farebox.sources.tables import read_table
 
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
@@ -95,3 +96,27 @@ def related_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents that match best, by BM25, each document whose id is divisible by 100."""
     docs = read_table(spark, tables_dir, "documents")
     return search.top_documents(docs, docs.where("doc_id % 100 = 0").select(F.col("doc_id").alias("query_id"), "text"))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Proof of every document against one root, and whether a third of them, lower-cased, are found out."""
+    docs = read_table(spark, tables_dir, "documents")
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    seen = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, lowered).otherwise(F.col("text"))
+    values = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    rows = docs.select("doc_id", "lang", manifest.leaf_digest(*values, F.col("text")).alias("leaf"), manifest.leaf_digest(*values, seen).alias("seen"))
+    built = manifest.build_manifest(rows, "lang", "doc_id", "leaf")
+    root = F.lit(built.root).cast("string")
+    proven = manifest.proofs(built).select("doc_id", "leaf", "subroot", root.alias("root"), manifest.siblings_digest("proof").alias("proof_sha256"), manifest.folded("seen", "proof").alias("folded_root"))
+    return proven.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for each whose vec_id is divisible by 20."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return partition_search.nearest(vectors, vectors.where("vec_id % 20 = 0"), "vec_id", "embedding")
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove at each step of every order, for each language."""
+    return filter_audit.audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
