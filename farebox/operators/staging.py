@@ -30,18 +30,3 @@ def time_window(df: DataFrame, column: str, start: datetime | str, end: datetime
     lo = ntz_literal(start)
     hi = ntz_literal(end)
     return df.where((F.col(column) >= lo) & (F.col(column) < hi))
-
-
-def rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns; names not present are ignored."""
-    return df.withColumnsRenamed(dict(mapping))
-
-
-def tag_source(df: DataFrame, label: str, column: str = "service_type") -> DataFrame:
-    """Add a constant source label column."""
-    return df.withColumn(column, F.lit(label))
-
-
-def fill_missing_columns(df: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
-    """Add columns the source lacks, each with a typed default value."""
-    return df.withColumns(dict(defaults))

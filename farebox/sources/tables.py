@@ -42,10 +42,62 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
-def file_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, in any store that Spark can reach."""
+def _located(spark: SparkSession, path: str):
+    """A path and the store that holds it, whichever Spark can reach."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def file_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; a store that can't be asked raises."""
+    store, target = _located(spark, path)
+    return store.exists(target)
+
+
+def files_in(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the files right in a folder, in order; empty if there is no such folder."""
+    store, target = _located(spark, folder)
+    found = store.listStatus(target) if store.exists(target) else []
+    return sorted(f.getPath().toString() for f in found if f.isFile())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    store, target = _located(spark, path)
+    stream = store.open(target)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Replace a small file."""
+    store, target = _located(spark, path)
+    stream = store.create(target, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
+def write_one_file(df: DataFrame, path: str) -> None:
+    """Write ``df`` as one Parquet file with exactly this name, which must be free.
+
+    The file is written in a folder of its own beside it and moved when complete, so
+    a write that stops leaves nothing under the name.
+    """
+    spark = df.sparkSession
+    folder, _, name = path.rpartition("/")
+    own = f"{folder}/_writing-{uuid.uuid4().hex}"
+    store, made = _located(spark, own)
+    try:
+        df.coalesce(1).write.parquet(own)
+        part = next(f for f in files_in(spark, own) if f.endswith(".parquet"))
+        if not store.rename(_located(spark, part)[1], _located(spark, path)[1]):
+            raise OSError(f"{name} could not be moved to {path}")
+    finally:
+        store.delete(made, True)
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -71,12 +123,6 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def as_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose a DataFrame to SQL under ``name`` without storing it."""
-    df.createOrReplaceTempView(name)
-    return df
-
-
 def store(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` to ``path`` and return a scan of what was written.
 

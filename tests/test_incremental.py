@@ -12,14 +12,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebox import schemas as S
-from farebox.operators.incremental import PARTITION, high_water_mark_value, newer_than, pending_path
+from farebox.operators.incremental import newer_than, upsert
+from farebox.operators.stored_table import StoredTable
 from farebox.plans import jobs
 from farebox.plans import models as M
 from farebox.plans.backfill import incremental_load
-from farebox.plans.fact_store import read_fact, upsert_fact, write_fact
+from farebox.plans.fact_store import fact_table, read_fact, upsert_fact, write_fact
 from tests.fixtures import edge_sources
 
 
+@pytest.fixture(scope="module")
+def fact(spark, tmp_path_factory):
+    """The fact of the made-up trips, stored so that each test reads rather than builds it."""
+    path = str(tmp_path_factory.mktemp("trips") / "fact")
+    jobs.fact(edge_sources(spark)).coalesce(1).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _files(path: str, month: str) -> set[str]:
     return set(glob.glob(os.path.join(path, f"pickup_month={month}", "*.parquet")))
 
@@ -52,9 +61,9 @@ def test_incremental_mark_is_strict_and_rerun_changes_nothing(spark):
     trips = jobs.deduplicated(src)
     path = tempfile.mkdtemp(prefix="fact-") + "/fact"
     work = tempfile.mkdtemp(prefix="batch-")
-    assert high_water_mark_value(spark, path, "pickup_datetime") is None
+    assert fact_table(spark, path).newest() is None
     incremental_load(spark, path, trips.where(F.col("pickup_datetime") < datetime(2019, 1, 10, 12)), zones, f"{work}/1")
-    mark = high_water_mark_value(spark, path, "pickup_datetime")
+    mark = fact_table(spark, path).newest()
     assert mark == datetime(2019, 1, 5, 10, 0, 59)
     at_mark = trips.where(F.col("pickup_datetime") <= F.lit(mark))
     assert newer_than(at_mark, mark, "pickup_datetime").count() == 0
@@ -78,22 +87,81 @@ def test_later_month_blocks_earlier_rows(spark):
     assert read_fact(spark, path).count() == 1
 
 
-def test_a_merge_that_stopped_half_way_is_completed_first(spark):
-    fact = jobs.fact(edge_sources(spark))
+class Stopped(Exception):
+    pass
+
+
+def stop_at(monkeypatch, step: str, after: int) -> None:
+    """Let the table's ``step`` fail once it has run ``after`` times; a write fails when half of its rows are out."""
+    real, calls = getattr(StoredTable, step), []
+
+    def fail(self, *args):
+        calls.append(args)
+        if len(calls) <= after:
+            return real(self, *args)
+        if step == "_write":
+            monkeypatch.undo()
+            real(self, args[0].where(F.xxhash64("trip_id") % 2 == 0), args[1])
+        raise Stopped
+
+    monkeypatch.setattr(StoredTable, step, fail)
+
+
+STEPS = [("_swap_in", 0), ("_put_note", 0), ("_write", 0), ("_put_note", 1)]
+
+
+@pytest.mark.parametrize("buckets", [1, 3])
+@pytest.mark.parametrize("step, after", STEPS)
+def test_a_merge_may_stop_anywhere_and_be_repeated(spark, fact, monkeypatch, step, after, buckets):
     path = tempfile.mkdtemp(prefix="fact-") + "/fact"
-    upsert_fact(spark, path, fact)
-    before = sorted(map(str, read_fact(spark, path).collect()))
-    # As after a stop between deleting the old months and moving in the new ones.
-    spark.read.parquet(path).drop(PARTITION).write.mode("overwrite").parquet(pending_path(path))
-    month = sorted(glob.glob(f"{path}/pickup_month=2019-*"))[0]
-    os.rename(month, f"{tempfile.mkdtemp(prefix='gone-')}/month")
-    assert read_fact(spark, path).count() < len(before)
+    fact_table(spark, path, buckets).replace(fact)
+    raised = fact.limit(2).withColumn("fare_amount", F.lit(Decimal("77.000")).cast(S.MONEY))
+    want = sorted(map(str, upsert(fact, raised, "trip_id").select(*fact.columns).collect()))
+    stop_at(monkeypatch, step, after)
+    with pytest.raises(Stopped):
+        upsert_fact(spark, path, raised)
+    monkeypatch.undo()
+    upsert_fact(spark, path, raised)
+    assert sorted(map(str, read_fact(spark, path).collect())) == want
+    assert fact_table(spark, path).buckets == buckets
+
+
+@pytest.mark.parametrize("step, after", STEPS)
+def test_a_refresh_outlasts_a_merge_that_stopped(spark, fact, monkeypatch, step, after):
+    path = tempfile.mkdtemp(prefix="fact-") + "/fact"
+    write_fact(fact.withColumn("fare_amount", F.lit(Decimal("1.000")).cast(S.MONEY)), path)
+    stop_at(monkeypatch, step, after)
+    with pytest.raises(Stopped):
+        upsert_fact(spark, path, read_fact(spark, path))
+    monkeypatch.undo()
+    write_fact(fact, path)
     upsert_fact(spark, path, fact.limit(1))
-    assert sorted(map(str, read_fact(spark, path).collect())) == before
+    assert sorted(map(str, read_fact(spark, path).collect())) == sorted(map(str, fact.collect()))
+
+
+@pytest.mark.parametrize("first", [True, False])
+def test_a_refresh_that_stopped_half_way_leaves_no_half_table(spark, fact, monkeypatch, first):
+    path = tempfile.mkdtemp(prefix="fact-") + "/fact"
+    if not first:
+        write_fact(fact.limit(1), path)
+    stop_at(monkeypatch, "_write", 0)
+    with pytest.raises(Stopped):
+        write_fact(fact, path)
+    monkeypatch.undo()
+    fact_table(spark, path).finish_interrupted()
+    assert read_fact(spark, path).count() == (0 if first else fact.count())
+
+
+def test_a_late_row_rewrites_its_bucket_alone(spark, fact):
+    path = tempfile.mkdtemp(prefix="fact-") + "/fact"
+    january = fact.where(F.col("pickup_datetime") < datetime(2019, 2, 1))
+    fact_table(spark, path, 8).replace(january)
+    before = set(glob.glob(f"{path}/*/*/*.parquet"))
+    upsert_fact(spark, path, january.limit(1))
+    assert len(before) > 1 and len(before - set(glob.glob(f"{path}/*/*/*.parquet"))) == 1
 
 
-def test_an_unreadable_table_is_never_replaced(spark):
-    fact = jobs.fact(edge_sources(spark))
+def test_an_unreadable_table_is_never_replaced(spark, fact):
     path = tempfile.mkdtemp(prefix="fact-") + "/fact"
     upsert_fact(spark, path, fact)
     files = sorted(glob.glob(f"{path}/*/*.parquet"))
@@ -105,8 +173,7 @@ def test_an_unreadable_table_is_never_replaced(spark):
     assert sorted(glob.glob(f"{path}/*/*.parquet")) == files
 
 
-def test_rows_without_a_pickup_month_survive_a_merge(spark):
-    fact = jobs.fact(edge_sources(spark))
+def test_rows_without_a_pickup_month_survive_a_merge(spark, fact):
     path = tempfile.mkdtemp(prefix="fact-") + "/fact"
     timeless = fact.withColumn("pickup_datetime", F.lit(None).cast("timestamp_ntz"))
     upsert_fact(spark, path, timeless)

@@ -42,13 +42,13 @@ def test_month_reads_prune_partitions(spark):
 
     from pyspark.sql import functions as F
 
-    from farebox.operators.incremental import PARTITION
+    from farebox.operators.stored_table import MONTH
     from farebox.plans.fact_store import write_fact
     from tests.fixtures import edge_sources
 
     path = tempfile.mkdtemp(prefix="prune-") + "/fact"
     write_fact(jobs.fact(edge_sources(spark)), path)
-    touched = spark.read.parquet(path).where(F.col(PARTITION).isin([date(2019, 2, 1)]))
+    touched = spark.read.parquet(path).where(F.col(MONTH).isin([date(2019, 2, 1)]))
     scan = [line for line in _plan(touched).splitlines() if "FileScan" in line or "Scan parquet" in line]
     assert scan and "PartitionFilters: [isnotnull(pickup_month" in scan[0]
     assert touched.count() == 1

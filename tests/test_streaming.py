@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import tempfile
 
-from farebox import schemas as S
 from farebox.plans import jobs
 from farebox.plans import models as M
+from farebox.plans.fact_store import fact_table, read_fact
 from farebox.streaming import trips
 from tests.fixtures import edge_sources
 
@@ -24,13 +24,13 @@ def test_stream_fact_equals_batch_fact_whatever_the_order(spark):
     _one_row_per_file(src.yellow.drop("source_file"), f"{root}/yellow")
     trips.run_fact_trips(
         spark, f"{root}/green/*", f"{root}/yellow/*", src.payment_lookup, src.zone_lookup,
-        f"{root}/fact", f"{root}/changes", f"{root}/ckpt", max_files_per_trigger=1,
+        fact_table(spark, f"{root}/fact"), f"{root}/changes", f"{root}/ckpt", max_files_per_trigger=1,
     )
-    got = spark.read.parquet(f"{root}/fact").select(*S.FACT_CONTRACT.fieldNames())
+    got = read_fact(spark, f"{root}/fact")
     want = jobs.fact(src)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
-    trips.run_zone_revenue(spark, f"{root}/fact", f"{root}/changes", f"{root}/mart", f"{root}/ckpt-mart")
+    trips.run_zone_revenue(spark, fact_table(spark, f"{root}/fact"), f"{root}/changes", f"{root}/mart", f"{root}/ckpt-mart")
     mart = trips.read_mart(spark, f"{root}/mart")
     expected = M.zone_revenue_mart(want)
     assert sorted(map(tuple, mart.select(*expected.columns).collect())) == sorted(map(tuple, expected.collect()))
