@@ -71,6 +71,19 @@ def parse_timestamp_text(c: str | Column) -> Column:
     return F.when(text.rlike(TIMESTAMP_TEXT), parsed)
 
 
+def to_wall_clock(c: str | Column, stored: T.DataType) -> Column:
+    """A trip time as a wall-clock timestamp, whichever way its file stores it.
+
+    Text is parsed (NULL if not valid), whole numbers are nanoseconds since
+    1970-01-01 00:00, and timestamps are kept.
+    """
+    if isinstance(stored, T.StringType):
+        return parse_timestamp_text(c)
+    if isinstance(stored, (T.LongType, T.IntegerType)):
+        return ns_to_timestamp(c)
+    return _col(c).cast(T.TimestampNTZType())
+
+
 def month_date(c: str | Column) -> Column:
     """First day of the timestamp's calendar month, as a date."""
     return F.trunc(F.to_date(_col(c)), "month")

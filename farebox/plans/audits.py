@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox import schemas as S
-from farebox.functions.times import month_date, ns_to_timestamp, ntz_literal, parse_timestamp_text
+from farebox.functions.times import month_date, ns_to_timestamp, ntz_literal, to_wall_clock
 from farebox.operators.quality import freshness_status, age_hours, relationships
 from farebox.sources.raw_load import REJECT_COLUMN, typed_with_reasons
 
@@ -21,6 +21,10 @@ from farebox.sources.raw_load import REJECT_COLUMN, typed_with_reasons
 # ------------------------------------------------------------------ raw files
 
 
+def _pickup(green: DataFrame) -> F.Column:
+    return to_wall_clock("lpep_pickup_datetime", green.schema["lpep_pickup_datetime"].dataType)
+
+
 def staging_status(green: DataFrame, yellow: DataFrame) -> DataFrame:
     """Every raw row with its file, its fate in loading and staging, and its trip key.
 
@@ -81,7 +85,7 @@ def file_month(source_file) -> F.Column:
 
 def late_rows_by_file(green: DataFrame, yellow: DataFrame) -> DataFrame:
     """Per source file: pickups before, after or outside readable range of its month."""
-    g = green.select("source_file", parse_timestamp_text("lpep_pickup_datetime").alias("pickup"))
+    g = green.select("source_file", _pickup(green).alias("pickup"))
     y = yellow.select("source_file", ns_to_timestamp("tpep_pickup_datetime").alias("pickup"))
     rows = g.unionByName(y)
     start = file_month(F.col("source_file")).cast(T.TimestampNTZType())
@@ -140,7 +144,7 @@ def approx_distinct_trip_keys(unioned: DataFrame, relative_error: float = 0.01)
 
 def source_freshness(green: DataFrame, yellow: DataFrame, as_of: datetime) -> DataFrame:
     """Age of each source's newest raw pickup at ``as_of``: pass, warn (>24 h), error (>48 h)."""
-    g = green.agg(F.max(parse_timestamp_text("lpep_pickup_datetime")).alias("newest_pickup"))
+    g = green.agg(F.max(_pickup(green)).alias("newest_pickup"))
     y = yellow.agg(F.max(F.col("tpep_pickup_datetime")).alias("ns")).select(
         ns_to_timestamp("ns").alias("newest_pickup")
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from farebox import schemas as S
 from farebox.functions.casts import money
 from farebox.operators.aggregate import high_water_mark, row_counts
+from farebox.operators.combine import union_common
 from farebox.plans import audits as A
 from farebox.plans import backfill as B
 from farebox.plans import models as M
@@ -22,8 +23,9 @@ from farebox.plans import reports as R
 from farebox.plans.build import build_models, payment_codes_ok
 from farebox.plans.fact_store import partition_sizes, read_fact, write_fact
 from farebox.plans.inputs import Sources, read_sources
-from farebox.sources.raw_load import green_rejects
-from farebox.sources.tables import new_run_dir, read_table, store, table_path, write_parquet
+from farebox.sources.lake import conversion_check, file_schemas, read_layouts, schema_drift, with_columns_of
+from farebox.sources.raw_load import green_rejects, split_rejects
+from farebox.sources.tables import files_in, new_run_dir, read_table, store, table_path, write_parquet
 
 # Moment at which source freshness is measured by default: the first instant
 # after the last monthly file of the yellow service.
@@ -138,13 +140,24 @@ def seed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lake_revenue_report(spark: SparkSession, green_path: str, yellow_path: str, output: str) -> DataFrame:
-    """Read both lake folders (green codes and times in any stored type), write the monthly
-    location revenue report to ``output`` (replacing earlier output), return it."""
-    green = spark.read.parquet(green_path)
-    yellow = spark.read.schema(S.YELLOW_LAKE).parquet(yellow_path)
-    green = green.withColumn("source_file", F.lit(None).cast("string"))
-    yellow = yellow.withColumn("source_file", F.lit(None).cast("string"))
-    write_parquet(R.lake_location_revenue(green, yellow), output)
+    """Write the monthly location revenue of both lake folders to ``output``, replacing earlier output.
+
+    Files may differ in column order, letter case and types; a column that a file
+    lacks is NULL for its rows.  What each file lacks or has besides the declared
+    columns goes to ``output``-layouts.
+    """
+    layouts, parts = {}, {}
+    for service, path, declared, time in (
+        ("green", green_path, S.GREEN_DECLARED, "lpep_pickup_datetime"),
+        ("yellow", yellow_path, S.YELLOW_DECLARED, "tpep_pickup_datetime"),
+    ):
+        schemas = file_schemas(spark, files_in(spark, path))
+        layouts |= {(service, p): schema for p, schema in schemas.items()}
+        rows = read_layouts(spark, schemas, lambda df: R.pickups(with_columns_of(df, declared), time))
+        parts[service] = rows if rows is not None else R.pickups(spark.createDataFrame([], declared), time)
+    drift = schema_drift(spark, layouts, {"green": S.GREEN_DECLARED, "yellow": S.YELLOW_DECLARED})
+    write_parquet(drift.where("kind <> 'type'"), f"{output}-layouts")
+    write_parquet(R.location_revenue(union_common(parts, parts["green"].columns)), output)
     return spark.read.parquet(output)
 
 
@@ -167,6 +180,13 @@ def pending_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.pending_months(A.manifest(spark, spans), listing)
 
 
+def lake_conversion_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each source file's rows against those the converter logged, to find months to convert again."""
+    src = read_sources(spark, tables_dir)
+    files = src.green.select("source_file").unionByName(src.yellow.select("source_file"))
+    return conversion_check(files, read_table(spark, tables_dir, "lake_objects"), read_table(spark, tables_dir, "conversion_log"))
+
+
 def load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw green rows a typed load skips, with the file and first failing column."""
     return green_rejects(read_sources(spark, tables_dir).green)
@@ -175,7 +195,7 @@ def load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def raw_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of the raw green (typed load) and raw yellow tables."""
     src = read_sources(spark, tables_dir)
-    return row_counts({"green_tripdata": src.green_loaded, "yellow_tripdata": src.yellow})
+    return row_counts({"green_tripdata": split_rejects(src.green)[0], "yellow_tripdata": src.yellow})
 
 
 def source_freshness(spark: SparkSession, tables_dir: str, as_of: datetime = FRESHNESS_AS_OF) -> DataFrame:
@@ -289,6 +309,11 @@ def report_gap_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.report_gap_by_month(src.green, src.yellow, fact(src))
 
 
+def zone_revenue_year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each zone's monthly revenue and trips beside those of a year earlier."""
+    return R.zone_revenue_year_over_year(monthly_zone_revenue(spark, tables_dir))
+
+
 # ------------------------------------------------------------ builds
 
 

@@ -18,6 +18,7 @@ QUERIES = {
         "seed_load",
         "lake_location_revenue",
         "pending_months",
+        "lake_conversion_check",
         "load_rejects",
         "raw_row_counts",
         "source_freshness",
@@ -35,6 +36,7 @@ QUERIES = {
         "monthly_payment_mix",
         "zone_pair_trip_counts",
         "revenue_reconciliation",
+        "zone_revenue_year_over_year",
         "report_gap_by_month",
         "transform_build",
         "transform_build_dev",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farebox.functions.times import month_date, month_start, ns_to_timestamp, parse_timestamp_text
+from farebox.functions.times import month_date, month_start, to_wall_clock
 from farebox.operators.aggregate import mean, total
 from farebox.operators.combine import union_common
 
@@ -28,25 +28,27 @@ LAKE_MEASURES = {
 }
 
 
-def lake_pickups(green: DataFrame, yellow: DataFrame, labels=("green", "yellow")) -> DataFrame:
-    """Every raw row of both services with its pickup as a wall-clock timestamp.
+_LAKE_COLUMNS = [*LAKE_MEASURES, "passenger_count", "trip_distance"]
+
 
-    Yellow pickups are epoch nanoseconds; green pickups are text, NULL unless
-    valid.  Columns: ``service_type``, ``pickup``, ``source_file`` and the raw
-    measures shared by both services, all as double.
+def pickups(raw: DataFrame, time_column: str) -> DataFrame:
+    """Raw rows of one service with their pickup as a wall-clock timestamp, NULL unless valid.
+
+    Columns: ``pickup``, ``PULocationID`` and the measures that both services have, as
+    double.  Times and numbers may be stored in any type.
     """
-    measures = [*LAKE_MEASURES, "passenger_count", "trip_distance"]
-    columns = ["pickup", "PULocationID", "source_file", *measures]
-    common = {
-        "PULocationID": F.col("PULocationID").cast(T.LongType()),
-        "source_file": F.col("source_file"),
-        **{c: F.col(c).cast(T.DoubleType()) for c in measures},
-    }
-    g = green.select(parse_timestamp_text("lpep_pickup_datetime").alias("pickup"),
-                     *[e.alias(c) for c, e in common.items()])
-    y = yellow.select(ns_to_timestamp("tpep_pickup_datetime").alias("pickup"),
-                      *[e.alias(c) for c, e in common.items()])
-    return union_common({labels[0]: g, labels[1]: y}, columns)
+    time = to_wall_clock(time_column, raw.select(time_column).schema.fields[0].dataType)
+    return raw.select(
+        time.alias("pickup"),
+        F.col("PULocationID").cast(T.LongType()).alias("PULocationID"),
+        *[F.col(c).cast(T.DoubleType()).alias(c) for c in _LAKE_COLUMNS],
+    )
+
+
+def lake_pickups(green: DataFrame, yellow: DataFrame, labels=("green", "yellow")) -> DataFrame:
+    """Every raw row of both services, as ``pickups`` gives it, with its ``service_type``."""
+    rows = {labels[0]: pickups(green, "lpep_pickup_datetime"), labels[1]: pickups(yellow, "tpep_pickup_datetime")}
+    return union_common(rows, ["pickup", "PULocationID", *_LAKE_COLUMNS])
 
 
 def lake_location_revenue(green: DataFrame, yellow: DataFrame) -> DataFrame:
@@ -56,7 +58,11 @@ def lake_location_revenue(green: DataFrame, yellow: DataFrame) -> DataFrame:
     is midnight on the first day of the pickup month (NULL for an unreadable
     pickup).  Sums and means are over non-NULL values.
     """
-    rows = lake_pickups(green, yellow)
+    return location_revenue(lake_pickups(green, yellow))
+
+
+def location_revenue(rows: DataFrame) -> DataFrame:
+    """Monthly revenue per location and service of ``lake_pickups`` rows."""
     return rows.groupBy(
         F.col("PULocationID").alias("revenue_zone"),
         month_start("pickup").alias("revenue_month"),
@@ -239,3 +245,32 @@ def fact_anomalies_by_month(trips: DataFrame) -> DataFrame:
         F.count_if(F.col("dropoff_datetime").isNull()).cast(T.LongType()).alias("no_dropoff"),
         F.count_if(F.col("total_amount") != parts).cast(T.LongType()).alias("total_mismatch"),
     )
+
+
+def zone_revenue_year_over_year(mart: DataFrame) -> DataFrame:
+    """Each zone's monthly revenue and trips beside those of the same month a year earlier.
+
+    A zone without trips in one of the two months counts as 0 there if the service had
+    any that month, so zones that lost all their trips are listed too; where the
+    service has no figures at all they are NULL.  A NULL revenue stays NULL.
+    """
+    key = ["pickup_zone", "revenue_month", "service_type"]
+    figures = F.struct(F.col("revenue_monthly_total_amount").alias("revenue"), F.col("total_monthly_trips").alias("trips"))
+    month_later = F.add_months("revenue_month", 12)
+    # Each figure stands once in its own month and once in that of the year after.
+    both = F.inline(F.array(
+        F.struct(F.col("revenue_month").alias("revenue_month"), figures.alias("now"), F.lit(None).cast("struct<revenue:decimal(28,3),trips:bigint>").alias("before")),
+        F.struct(month_later.alias("revenue_month"), F.lit(None).cast("struct<revenue:decimal(28,3),trips:bigint>").alias("now"), figures.alias("before")),
+    ))
+    # The mart has one row for each key, so there is at most one figure to take.
+    each = mart.select("pickup_zone", "service_type", both).groupBy(*key).agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    months = mart.select("service_type", "revenue_month").distinct()
+    earlier = months.select("service_type", month_later.alias("revenue_month"), F.lit(True).alias("known_before"))
+    rows = each.join(months, ["service_type", "revenue_month"]).join(earlier, ["service_type", "revenue_month"], "left")
+    money, none = "decimal(28,3)", F.lit(0)
+    before = lambda c: F.when(F.col("before").isNotNull(), F.col("before")[c]).when(F.col("known_before"), none)
+    now = lambda c: F.when(F.col("now").isNotNull(), F.col("now")[c]).otherwise(none)
+    found = rows.select(*key, now("revenue").cast(money).alias("revenue"), before("revenue").cast(money).alias("revenue_year_before"), now("trips").cast("bigint").alias("trips"), before("trips").cast("bigint").alias("trips_year_before"))
+    change = (F.col("revenue") - F.col("revenue_year_before")).cast("decimal(38,3)")
+    share = F.when(F.col("revenue_year_before") != 0, F.lit(100.0) * change.cast("double") / F.col("revenue_year_before").cast("double"))
+    return found.select(*key, "revenue", "revenue_year_before", change.alias("revenue_change"), share.alias("revenue_change_pct"), "trips", "trips_year_before")

@@ -8,15 +8,18 @@ failed without stopping the others and leaves nothing in the lake.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.sources.raw_load import load_by_name
+from farebox.sources.tables import file_exists, write_one_file
 
 SOURCE_NAME = "{service}_tripdata_{year:04d}-{month:02d}.csv.gz"
 OBJECT_KEY = "{service}/{service}_tripdata_{year:04d}-{month:02d}.parquet"
@@ -51,23 +54,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return load_by_name(df, schema) if schema is not None else df
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` can be listed as input (a file or a non-empty folder)."""
-    try:
-        spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
-    except Exception:  # an absent path is reported as an analysis error
-        return False
-    return True
-
-
-def parquet_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-    except Exception:  # absent or without Parquet files
-        return False
-    return True
-
-
 @dataclass(frozen=True)
 class Month:
     service: str
@@ -82,36 +68,30 @@ class Month:
         return template.format(service=self.service, year=self.year, month=self.month)
 
 
-def convert_month(
-    spark: SparkSession, source: str, target: str, schema: T.StructType
-) -> int:
-    """Convert one CSV source to Parquet at ``target``; return its data lines.
+def convert_month(spark: SparkSession, source: str, target: str, schema: T.StructType) -> int:
+    """Convert one CSV source to one Parquet file named ``target``; return its data lines.
 
-    The source is parsed and cast in full before anything is written (one
-    aggregation touches every column), so an unreadable file fails here and
-    the lake is left untouched.  The parsed rows are kept (memory, then disk)
-    for the write, so the compressed file is decoded once; a lost block is
-    simply parsed again from the source.
+    The rows are counted as they are written.  A source that can't be read to its end
+    leaves nothing in the lake.
     """
-    df = read_csv(spark, source, schema).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        checked = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.hash(*df.columns)).alias("h")).first()
-        # Only what a stopped conversion left can stand there: finished months are skipped.
-        df.write.mode("overwrite").parquet(target)
-    finally:
-        df.unpersist()
-    return int(checked["n"])
+    written = Observation()
+    write_one_file(read_csv(spark, source, schema).observe(written, F.count(F.lit(1)).alias("rows")), target)
+    return written.get["rows"]
+
+
+LOG_SCHEMA = "object_key string, slice_id long, row_count long"
 
 
 def ingest(
     spark: SparkSession,
     manifest: DataFrame,
-    listing: DataFrame,
+    listing: DataFrame | None,
     source_dir: str,
     lake_dir: str,
     schemas: dict[str, T.StructType],
     source_template: str = SOURCE_NAME,
     parallel_months: int = 8,
+    log: str | None = None,
 ) -> DataFrame:
     """Convert every pending manifest month and report each month's outcome.
 
@@ -121,24 +101,31 @@ def ingest(
     ``lake_dir``; landed months are ``skipped``.  The others are converted
     one Spark job per month, up to ``parallel_months`` at a time: ``loaded``
     with the number of data lines, or ``failed`` when the source is missing
-    or unreadable.  The report has one row per manifest month.
+    or unreadable.  The report has one row per manifest month.  The rows written to
+    each object are added to the table ``log``, from which ``conversion_check`` finds
+    months to convert again.
     """
-    keys = listing.select(F.col("key").alias("object_key")).distinct()
-    marked = manifest.join(keys.withColumn("listed", F.lit(True)), "object_key", "left")
-    rows = marked.orderBy("service_type", "year", "month").collect()
+    listed = F.lit(False)
+    if listing is not None:
+        keys = listing.select(F.col("key").alias("object_key")).distinct()
+        manifest, listed = manifest.join(keys.withColumn("listed", F.lit(True)), "object_key", "left"), F.col("listed")
+    rows = manifest.select("service_type", "year", "month", listed.alias("listed")).orderBy("service_type", "year", "month").collect()
 
     def one(r) -> tuple:
         m = Month(r["service_type"], int(r["year"]), int(r["month"]))
         target = f"{lake_dir}/{m.key}"
-        if r["listed"] or parquet_exists(spark, target):
+        if r["listed"] or file_exists(spark, target):
             return (m.service, m.year, m.month, m.key, "skipped", None)
         source = f"{source_dir}/{m.source(source_template)}"
-        if not path_exists(spark, source):
+        if not file_exists(spark, source):
             return (m.service, m.year, m.month, m.key, "failed", None)
         try:
             n = convert_month(spark, source, target, schemas[m.service])
         except Exception:  # any read or cast failure marks only this month
             return (m.service, m.year, m.month, m.key, "failed", None)
+        if log:
+            written = time.time_ns()
+            write_one_file(spark.createDataFrame([(m.key, written, n)], LOG_SCHEMA), f"{log}/{m.service}-{written}.parquet")
         return (m.service, m.year, m.month, m.key, "loaded", n)
 
     # A gzip file is one task, so months are converted as concurrent Spark
@@ -148,6 +135,60 @@ def ingest(
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
+def conversion_check(source_files: DataFrame, listing: DataFrame, log: DataFrame) -> DataFrame:
+    """Compare the rows of each source file with what the converter says it wrote.
+
+    ``source_files`` has one row for each line of every file, with its
+    ``source_file``.  No object is read.  ``status`` is ``missing`` if the expected
+    object isn't listed, ``unknown`` without log rows, else ``complete``, ``short`` or
+    ``excess``.  A log row that was stored twice counts once.
+    """
+    name = F.col("source_file")
+    key = F.concat(F.substring_index(name, "_", 1), F.lit("/"), F.regexp_replace(name, r"\.csv\.gz$", ".parquet"))
+    files = source_files.groupBy("source_file").agg(F.count(F.lit(1)).alias("source_rows")).withColumn("object_key", key)
+    written = log.select("object_key", "slice_id", "row_count").distinct().groupBy("object_key").agg(F.sum("row_count").alias("written_rows"))
+    listed = listing.select(F.col("key").alias("object_key")).distinct().withColumn("listed", F.lit(True))
+    n, found = F.col("source_rows"), F.col("written_rows")
+    status = (
+        F.when(F.col("listed").isNull(), "missing").when(found.isNull(), "unknown")
+        .when(found == n, "complete").when(found < n, "short").otherwise("excess")
+    )
+    return files.join(written, "object_key", "left").join(listed, "object_key", "left").select(
+        "source_file", "object_key", "source_rows", "written_rows", status.alias("status")
+    )
+
+
+# ------------------------------------------------------------------ files of several layouts
+
+
+def file_schemas(spark: SparkSession, paths: list[str]) -> dict[str, T.StructType]:
+    """The columns of each Parquet file, from its footer."""
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        return dict(zip(paths, pool.map(lambda p: spark.read.parquet(p).schema, paths)))
+
+
+def with_columns_of(df: DataFrame, target: T.StructType) -> DataFrame:
+    """The target's columns, matched by name ignoring case, as ``df`` stores them; those it lacks are NULL."""
+    there = {c.lower(): c for c in df.columns}
+    return df.select(*[
+        F.col(f"`{there[f.name.lower()]}`").alias(f.name) if f.name.lower() in there else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in target.fields
+    ])
+
+
+def read_layouts(spark: SparkSession, schemas: dict[str, T.StructType], shape: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+    """Read files whose columns and types differ; None if there are none.
+
+    Files of one layout are one scan, so columns are pruned and filters reach them.
+    ``shape`` brings each scan to common columns and types.
+    """
+    layouts: dict[str, list[str]] = {}
+    for path, schema in schemas.items():
+        layouts.setdefault(schema.json(), []).append(path)
+    scans = [shape(spark.read.schema(schemas[paths[0]]).parquet(*paths)) for paths in layouts.values()]
+    return reduce(DataFrame.unionByName, scans) if scans else None
+
+
 # ------------------------------------------------------------------ schema drift
 
 DRIFT_SCHEMA = "source_file string, column string, kind string, expected_type string, found_type string"
@@ -155,22 +196,20 @@ DRIFT_SCHEMA = "source_file string, column string, kind string, expected_type st
 
 def schema_drift(
     spark: SparkSession,
-    files: dict[str, str],
+    schemas: dict[tuple[str, str], T.StructType],
     declared: dict[str, T.StructType],
-    service_of=lambda name: name.split("_", 1)[0],
 ) -> DataFrame:
     """Compare each file's columns with its service's declared schema.
 
-    ``files`` maps a source-file name to its Parquet path; only the file
-    footers are read.  Names match ignoring case.  One row per file and
-    mismatch: ``missing`` (declared, absent), ``extra`` (present, undeclared)
-    or ``type``; ``column`` is the declared name, or the file's own for
-    extras.
+    ``schemas`` has each file's columns by its service and name.  Names match
+    ignoring case.  One row per file and mismatch: ``missing`` (declared, absent),
+    ``extra`` (present, undeclared) or ``type``; ``column`` is the declared name, or
+    the file's own for extras.
     """
-    found_rows = []
-    for name, path in files.items():
-        for f in spark.read.parquet(path).schema.fields:
-            found_rows.append((name, service_of(name), f.name, f.dataType.simpleString()))
+    found_rows = [
+        (name, service, f.name, f.dataType.simpleString())
+        for (service, name), schema in schemas.items() for f in schema.fields
+    ]
     declared_rows = [
         (svc, f.name, f.dataType.simpleString()) for svc, schema in declared.items() for f in schema.fields
     ]

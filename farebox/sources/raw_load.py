@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions.casts import whole_long_or_null
-from farebox.functions.times import WHITE_SPACE, ns_to_timestamp, parse_timestamp_text
+from farebox.functions.times import WHITE_SPACE, to_wall_clock
 from farebox.schemas import GREEN_CHECKED, GREEN_RAW, GREEN_TIMES
 
 REJECT_COLUMN = "_failed_column"
@@ -33,11 +33,7 @@ def _convert(src: Column, src_type: T.DataType, target: T.DataType) -> Column:
             return whole_long_or_null(F.trim(src, F.lit(WHITE_SPACE)).try_cast(T.DoubleType()))
         return whole_long_or_null(src.cast(T.DoubleType()))
     if isinstance(target, T.TimestampNTZType):
-        if isinstance(src_type, T.StringType):
-            return parse_timestamp_text(src)
-        if isinstance(src_type, (T.LongType, T.IntegerType)):
-            return ns_to_timestamp(src)
-        return src.cast(T.TimestampNTZType())
+        return to_wall_clock(src, src_type)
     if isinstance(target, T.DoubleType):
         if isinstance(src_type, T.StringType):
             return F.trim(src, F.lit(WHITE_SPACE)).try_cast(T.DoubleType())

@@ -55,10 +55,10 @@ def file_exists(spark: SparkSession, path: str) -> bool:
 
 
 def files_in(spark: SparkSession, folder: str) -> list[str]:
-    """Paths of the files right in a folder, in order; empty if there is no such folder."""
+    """Paths of the data files right in a folder, in order; a file stands for itself, and nothing for none."""
     store, target = _located(spark, folder)
     found = store.listStatus(target) if store.exists(target) else []
-    return sorted(f.getPath().toString() for f in found if f.isFile())
+    return sorted(f.getPath().toString() for f in found if f.isFile() and f.getPath().getName()[0] not in "._")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
