@@ -2,8 +2,7 @@
 
 Each ``sql/<query>.sql`` file holds DuckDB SQL for one query over the source
 tables registered as views under their own names.  Bodies build on the named
-steps of ``sql/trip_models.sql`` (staging, union, deduplication, dimensions and
-fact); a body either is a ``SELECT`` or continues the ``WITH`` list with
+steps of ``sql/trip_models.sql`` (staging, union and more); a body either is a ``SELECT`` or continues the ``WITH`` list with
 ``, name AS (...)``.  The test suite runs each query and its SQL and compares
 the rows.
 """

@@ -21,21 +21,11 @@ from farebox.plans.fact_store import fact_table, read_fact, upsert_fact, write_f
 from tests.fixtures import edge_sources
 
 
-@pytest.fixture(scope="module")
-def fact(spark, tmp_path_factory):
-    """The fact of the made-up trips, stored so that each test reads rather than builds it."""
-    path = str(tmp_path_factory.mktemp("trips") / "fact")
-    jobs.fact(edge_sources(spark)).coalesce(1).write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def _files(path: str, month: str) -> set[str]:
     return set(glob.glob(os.path.join(path, f"pickup_month={month}", "*.parquet")))
 
 
-def test_upsert_updates_inserts_and_adds_columns(spark):
-    src = edge_sources(spark)
-    fact = jobs.fact(src)
+def test_upsert_updates_inserts_and_adds_columns(spark, fact):
     path = tempfile.mkdtemp(prefix="fact-") + "/fact"
     write_fact(fact.where(F.col("service_type") == "Green"), path)
     feb_before = _files(path, "2019-02-01")
