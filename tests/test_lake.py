@@ -94,22 +94,6 @@ def test_csv_lookup_keeps_na_text(spark):
     ]
 
 
-def test_freshness_status_follows_last_arrival(spark):
-    from datetime import datetime, timedelta, timezone
-
-    from farebox.streaming.freshness import status_at_now
-
-    now = datetime.now(timezone.utc).replace(tzinfo=None)
-    state = spark.createDataFrame(
-        [("green", now - timedelta(hours=1)), ("yellow", now - timedelta(hours=30)),
-         ("fhv", now - timedelta(hours=60)), (None, now)],
-        "service_type string, last_arrival timestamp",
-    ).withColumn("newest_pickup", F.lit(None).cast("timestamp_ntz"))
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    got = {r["service_type"]: r["status"] for r in status_at_now(state).collect()}
-    assert got == {"green": "pass", "yellow": "warn", "fhv": "error"}
-
-
 def test_an_unreadable_raw_table_is_not_taken_for_an_empty_one(spark):
     root = tempfile.mkdtemp(prefix="raw-")
     assert read_batched(spark, f"{root}/raw", S.GREEN_RAW).count() == 0

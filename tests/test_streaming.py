@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import time
+from datetime import datetime, timedelta
 
 from farebox.plans import jobs
 from farebox.plans import models as M
 from farebox.plans.fact_store import fact_table, read_fact
-from farebox.streaming import trips
+from farebox.sources.tables import file_exists
+from farebox.streaming import freshness, trips
 from tests.fixtures import edge_sources
 
 
@@ -34,3 +38,22 @@ def test_stream_fact_equals_batch_fact_whatever_the_order(spark):
     mart = trips.read_mart(spark, f"{root}/mart")
     expected = M.zone_revenue_mart(want)
     assert sorted(map(tuple, mart.select(*expected.columns).collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_a_silent_source_is_told_without_new_rows(spark):
+    root = tempfile.mkdtemp(prefix="silent-")
+    os.makedirs(f"{root}/green")
+    edge_sources(spark).yellow.drop("source_file").write.parquet(f"{root}/yellow")
+    query = freshness.run_monitor(spark, f"{root}/green", f"{root}/yellow", f"{root}/alerts", f"{root}/ckpt", timedelta(seconds=2), timedelta(seconds=4))
+    rows, stop = [], time.monotonic() + 120
+    while len(rows) < 5 and time.monotonic() < stop and query.isActive:
+        time.sleep(1)
+        if file_exists(spark, f"{root}/alerts/_spark_metadata"):
+            rows = spark.read.schema(freshness.ALERT_SCHEMA).parquet(f"{root}/alerts").collect()
+    query.stop()
+    told = {(r["service_type"], r["status"]): (r["last_arrival"] is not None, r["newest_pickup"]) for r in rows}
+    newest = datetime(2019, 2, 1)
+    assert told == {
+        ("yellow", "pass"): (True, newest), ("yellow", "warn"): (True, newest), ("yellow", "error"): (True, newest),
+        ("green", "warn"): (False, None), ("green", "error"): (False, None),
+    }
