@@ -15,6 +15,7 @@ the smaller doc_id.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,14 +46,38 @@ def term_counts(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return term[at], row[at].astype(np.int32), np.diff(np.append(at, len(term))).astype(np.int32), found.counts()
 
 
+def shards(column: pa.Array, shard_bytes: int = SHARD_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """First row and ``term_counts`` of runs of texts of about ``shard_bytes``.
+
+    Words are counted in small slices, which need far more memory than their counts.
+    """
+    held, size = [], 0
+    for texts in text_slices(column):
+        held.append((texts.first_row, *term_counts(texts)))
+        size += len(texts.data)
+        if size >= shard_bytes:
+            yield joined(held)
+            held, size = [], 0
+    if held:
+        yield joined(held)
+
+
+def joined(parts: list[tuple]) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The counts of neighbouring slices as those of one."""
+    first = parts[0][0]
+    term, count, length = (np.concatenate([p[i] for p in parts]) for i in (1, 3, 4))
+    row = np.concatenate([p[2] + np.int32(p[0] - first) for p in parts])
+    order = np.argsort(term, kind="stable")
+    return first, term[order], row[order], count[order], length
+
+
 def build_index(docs: DataFrame) -> DataFrame:
     """One row a shard: documents, their lengths, and postings sorted by term and document."""
 
     def run(batches):
         for batch in batches:
-            for texts in text_slices(batch.column(1), SHARD_BYTES):
-                term, row, count, length = term_counts(texts)
-                doc = batch.column(0).slice(texts.first_row, len(texts)).to_numpy().astype("<i8")
+            for first, term, row, count, length in shards(batch.column(1)):
+                doc = batch.column(0).slice(first, len(length)).to_numpy().astype("<i8")
                 parts = {"docs": doc, "lengths": length.astype("<i4"), "terms": term, "rows": row, "counts": count}
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([len(doc)]), pa.array([int(length.sum())]), *(pa.array([p.tobytes()], pa.binary()) for p in parts.values())],
@@ -143,8 +168,8 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
     shards in blocks of bounded size, so neither side is ever gathered whole.
     """
     index = stored(build_index(docs), "search-index")
-    n, total = index.agg(F.sum("n_docs"), F.sum("n_words")).first()
-    mean = max(1.0, (total or 0) / max(1, n or 0))
+    n, total = (x or 0 for x in index.agg(F.sum("n_docs"), F.sum("n_words")).first())
+    mean = max(1.0, total / max(1, n))
     spark, best = docs.sparkSession, None
     for low, high in query_blocks(queries):
         rows = queries.where(F.col("query_id").between(low, high)).select("query_id", "text").toArrow().combine_chunks()
