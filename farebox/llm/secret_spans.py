@@ -188,20 +188,32 @@ def decode(field: Field, x: np.ndarray, row: np.ndarray) -> np.ndarray:
     # The most that any neighbours' transitions can favour each tag over outside.
     favour = np.maximum((t[:, BEGIN:] - t[:, :BEGIN]).max(axis=0), 0) + np.maximum((t[BEGIN:] - t[:BEGIN]).max(axis=1), 0)
     open_ = np.flatnonzero((e[:, :BEGIN] - e[:, BEGIN:] <= favour).any(axis=1))
-    for chain in np.split(open_, np.flatnonzero((np.diff(open_) > 1) | (np.diff(row[open_]) > 0)) + 1):
-        if not len(chain):
-            continue
-        a, b = int(chain[0]), int(chain[-1])
-        score = e[a] + (t[OUTSIDE] if a and row[a - 1] == row[a] else 0)
-        back = []
-        for i in chain[1:].tolist():
-            step = score[:, None] + t
-            back.append(step.argmax(axis=0))
-            score = step.max(axis=0) + e[i]
-        tag = int((score + (t[:, OUTSIDE] if b + 1 < len(x) and row[b + 1] == row[b] else 0)).argmax())
-        for i, best in zip(chain[::-1].tolist(), [*back[::-1], None]):
-            tags[i] = tag
-            tag = int(best[tag]) if best is not None else tag
+    if not len(open_):
+        return tags
+    heads = np.flatnonzero(np.append(True, (np.diff(open_) > 1) | (np.diff(row[open_]) > 0)))
+    length = np.diff(np.append(heads, len(open_)))
+    # All chains advance together, the longest first, so those still going stand in front.
+    order = np.argsort(-length, kind="stable")
+    first, length = open_[heads][order], length[order]
+    last = first + length - 1
+    alive = np.searchsorted(-length, -np.arange(length[0]), "left")
+    from_outside = (first > 0) & (row[first - 1] == row[first])
+    to_outside = row[np.minimum(last + 1, len(x) - 1)] == row[last]
+    to_outside &= last + 1 < len(x)
+    score = e[first] + np.where(from_outside[:, None], t[OUTSIDE], 0)
+    back = np.zeros((len(x), len(t)), np.int8)
+    for step in range(1, int(length[0])):
+        n = alive[step]
+        at = first[:n] + step
+        reached = score[:n, :, None] + t
+        back[at] = reached.argmax(axis=1)
+        score[:n] = reached.max(axis=1) + e[at]
+    tag = (score + np.where(to_outside[:, None], t[:, OUTSIDE], 0)).argmax(axis=1)
+    for step in range(int(length[0]) - 1, -1, -1):
+        n = alive[step]
+        at = first[:n] + step
+        tags[at] = tag[:n]
+        tag[:n] = back[at, tag[:n]]
     return tags
 
 
