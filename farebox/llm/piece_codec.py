@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 from farebox.llm.jobs_support import map_texts
-from farebox.llm.text_arrays import Folded, Texts, fold, range_hashes
+from farebox.llm.text_arrays import Folded, Texts, fold, word_keys
 
 SPACE = "▁"
 REMEMBERED_WORDS = 500_000
@@ -57,6 +58,8 @@ class Pieces:
     hash_ids: np.ndarray
     longest: int
     byte_ids: np.ndarray
+    #: Pairs of neighbouring characters within pieces, in order; no merge joins any others.
+    touching: np.ndarray
     #: By a run's length and a place in it: the piece of spaces that begins there, or -1.
     spaces: np.ndarray
 
@@ -95,10 +98,11 @@ class Pieces:
         ends = np.cumsum([len(c) for c in codes])
         hashes = fold(np.concatenate(codes), np.append(0, ends[:-1]), ends)
         by_hash = np.argsort(hashes)
+        touching = np.unique(np.array([ord(a) << 32 | ord(b) for p in ids for a, b in zip(p, p[1:])], np.int64))
         texts = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else b"" if special[i] else p.replace(SPACE, " ").encode() for i, p in enumerate(names)]
         byte_ids = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
         return cls(texts, order, left, right, keys[by_key], np.array(list(pairs.values()))[by_key], hashes[by_hash],
-                   np.array([ids[p] for p in whole])[by_hash], max(map(len, whole)), byte_ids, space_table(spaces))
+                   np.array([ids[p] for p in whole])[by_hash], max(map(len, whole)), byte_ids, touching, space_table(spaces))
 
     def stay_apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether merging the joined text of pieces a and b leaves both whole.
@@ -157,7 +161,32 @@ class WordIds:
 
     def __init__(self, model_file: str):
         self.pieces = Pieces.read(model_file)
-        self.known: dict[int, list[int]] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.place: dict[int, int] = {}
+        self.first = np.zeros(1, np.int64)
+        self.ids = np.zeros(0, np.int32)
+
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        """Ids of each word; a word is cut where two characters can't be joined, which keeps the parts short."""
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+        ends = np.cumsum([len(w) for w in words])
+        pair = codes[:-1] << 32 | codes[1:]
+        known = self.pieces.touching
+        cut = known[np.minimum(np.searchsorted(known, pair), len(known) - 1)] != pair
+        cut[ends[:-1] - 1] = True
+        starts = np.append(0, np.flatnonzero(cut) + 1)
+        lengths = np.diff(np.append(starts, len(codes)))
+        found: list[list[int]] = [[]] * len(starts)
+        for length in np.unique(lengths).tolist():
+            at = np.flatnonzero(lengths == length)
+            parts, which = np.unique(codes[starts[at][:, None] + np.arange(length)], axis=0, return_inverse=True)
+            ids = self.pieces.encode_equal(parts)
+            for i, k in zip(at.tolist(), which.ravel().tolist()):
+                found[i] = ids[k]
+        bounds = np.searchsorted(starts, np.append(0, ends)).tolist()
+        return [found[a] if b - a == 1 else list(chain.from_iterable(found[a:b])) for a, b in zip(bounds, bounds[1:])]
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a slice's texts, and where each text's ids begin and end."""
@@ -171,23 +200,22 @@ class WordIds:
         data, offsets = np.frombuffer(own, np.uint8), np.cumsum([0, *map(len, rows)])
         starts = np.flatnonzero(data == 0x20)
         ends = np.append(starts[1:], len(data))[: len(starts)]
-        keys, sample, which = np.unique(range_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new: dict[int, list[tuple[int, str]]] = {}
-        for key, a, b in zip(keys.tolist(), starts[sample].tolist(), ends[sample].tolist()):
-            if key not in self.known:
-                word = SPACE + own[a + 1 : b].decode()
-                new.setdefault(len(word), []).append((key, word))
-        for length, words in new.items():
-            codes = np.frombuffer("".join(w for _, w in words).encode("utf-32-le"), np.uint32).reshape(-1, length)
-            self.known.update(zip((k for k, _ in words), self.pieces.encode_equal(codes)))
-        found = [self.known[k] for k in keys.tolist()]
-        lengths = np.array([len(f) for f in found], np.int64)
-        first, flat = np.append(0, np.cumsum(lengths)), np.array([i for f in found for i in f], np.int32)
-        n = lengths[which]
+        keys, sample, which = np.unique(word_keys(data, starts, ends), return_index=True, return_inverse=True)
+        if len(self.place) > REMEMBERED_WORDS:
+            self._forget()
+        known = np.fromiter(map(self.place.get, keys.tolist(), repeat(-1)), np.int64, len(keys))
+        new = np.flatnonzero(known < 0)
+        if len(new):
+            found = self._encode_words([SPACE + own[a + 1 : b].decode() for a, b in zip(starts[sample[new]].tolist(), ends[sample[new]].tolist())])
+            known[new] = np.arange(len(new)) + len(self.place)
+            self.place.update(zip(keys[new].tolist(), known[new].tolist()))
+            lengths = np.fromiter(map(len, found), np.int64, len(found))
+            self.first = np.append(self.first, self.first[-1] + np.cumsum(lengths))
+            self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum())))
+        word = known[which]
+        n = self.first[word + 1] - self.first[word]
         after = np.cumsum(n)
-        ids = flat[np.repeat(first[which] - (after - n), n) + np.arange(after[-1] if len(after) else 0)]
+        ids = self.ids[np.repeat(self.first[word] - (after - n), n) + np.arange(after[-1] if len(after) else 0)]
         return self._join_spaces(ids, np.append(0, after)[np.searchsorted(starts, offsets)])
 
     def _join_spaces(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

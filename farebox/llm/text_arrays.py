@@ -13,6 +13,7 @@ match is expected once in some 37 corpora.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
+LONG_WORD = 256
 _BASE = 0x9E3779B97F4A7C15 | 5
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -129,6 +131,17 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower:
     return fold((_LOWER if lower else _EXACT)[data], starts, ends)
 
 
+def word_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``range_hashes`` by which words may be remembered.
+
+    Very long words can be made to share such a hash, so they get one that can't be aimed at.
+    """
+    keys = range_hashes(data, starts, ends)
+    for i in np.flatnonzero(ends - starts > LONG_WORD).tolist():
+        keys[i] = int.from_bytes(hashlib.blake2b(data[starts[i] : ends[i]].tobytes(), digest_size=8).digest(), "little")
+    return keys
+
+
 class Folded:
     """64-bit hashes of any ranges of some 64-bit values, after one pass over them."""
 

@@ -16,9 +16,9 @@ from itertools import chain, repeat
 import numpy as np
 import tiktoken
 
-from farebox.llm.text_arrays import WHITE_SPACE, Texts, range_hashes
+from farebox.llm.text_arrays import WHITE_SPACE, Texts, word_keys
 
-REMEMBERED_PIECES = 800_000
+REMEMBERED_PIECES = 400_000
 
 #: How byte-level BPE splits a text before it merges.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -71,7 +71,7 @@ class PieceIds:
         """All ids of the slice's texts, and where each text's ids begin and end."""
         starts = piece_starts(texts)
         ends = np.append(starts[1:], len(texts.data))
-        keys, sample, which = np.unique(range_hashes(texts.data, starts, ends), return_index=True, return_inverse=True)
+        keys, sample, which = np.unique(word_keys(texts.data, starts, ends), return_index=True, return_inverse=True)
         if len(self.place) > REMEMBERED_PIECES:
             self._forget()
         known = np.fromiter(map(self.place.get, keys.tolist(), repeat(-1)), np.int64, len(keys))
