@@ -56,12 +56,13 @@ def trees(texts: Texts) -> Trees:
     cut[texts.offsets] = True
     cut[n] = False
     starts = np.flatnonzero(cut)
-    leaves = range_hashes(texts.data, starts, np.append(starts[1:], n)[: len(starts)]) & np.uint64(0xFFFFFFFF)
+    whole = range_hashes(texts.data, starts, np.append(starts[1:], n)[: len(starts)])
+    leaves = whole & np.uint64(0xFFFFFFFF)
     first = np.searchsorted(starts, texts.offsets)
     closes = leaves % np.uint64(8) == 0
     closes[first[1:][first[1:] > first[:-1]] - 1] = True
     ends = np.flatnonzero(closes) + 1
-    sections = fold(leaves, np.append(0, ends[:-1])[: len(ends)], ends)
+    sections = fold(whole, np.append(0, ends[:-1])[: len(ends)], ends)
     inner = np.searchsorted(ends, first, "right")
     return Trees(leaves, closes, first, fold(sections, inner[:-1], inner[1:]))
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.jobs_support import map_texts
-from farebox.llm.text_arrays import WHITE_SPACE, Texts, mix, range_hashes, runs_by_class
+from farebox.llm.text_arrays import WHITE_SPACE, Texts, mix, range_hashes, runs_by_class, text_slices
 
 BUCKETS = 1 << 20
 SAMPLE_TEXTS = 6_000
@@ -101,15 +101,35 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE
     return learn(examples, buckets)
 
 
+def text_scores(texts: Texts, model: Model) -> np.ndarray:
+    """The score of each text of a slice."""
+    at, row = features(texts, len(model.weights))
+    total = np.bincount(row, model.weights[at], len(texts))
+    total /= np.sqrt(np.maximum(1, np.bincount(row, minlength=len(texts))))
+    return 1 / (1 + np.exp(-np.clip(total + model.bias, -35, 35)))
+
+
+def good_texts(docs: DataFrame, model: Model) -> DataFrame:
+    """The rows whose text the model doesn't reject, with all their columns.
+
+    Only the texts go to Python, and only a mark for each comes back.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("boolean")
+    def good(text: pa.Array) -> pa.Array:
+        parts = [text_scores(texts, shared.value) >= KEEP_SCORE for texts in text_slices(text)]
+        return pa.array(np.concatenate([np.zeros(0, bool), *parts]))
+
+    return docs.where(good("text"))
+
+
 def score_quality(docs: DataFrame, model: Model, keep: list[str] = ["doc_id"]) -> DataFrame:
     """The ``keep`` columns of every row, its score from 0 to 1, and predicted 0 or 1."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: Texts, rows: list[pa.Array]) -> dict[str, pa.Array]:
-        at, row = features(texts, len(shared.value.weights))
-        total = np.bincount(row, shared.value.weights[at], len(texts))
-        total /= np.sqrt(np.maximum(1, np.bincount(row, minlength=len(texts))))
-        p = 1 / (1 + np.exp(-np.clip(total + shared.value.bias, -35, 35)))
+        p = text_scores(texts, shared.value)
         return dict(zip(keep, rows)) | {"score": pa.array(p), "predicted": pa.array((p >= KEEP_SCORE).astype(np.int32))}
 
     kinds = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)

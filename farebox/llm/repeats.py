@@ -182,6 +182,6 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     rows, changed = repeated_words(docs)
     rows = rows.join(cut_texts(changed).drop("kept_sha256"), "doc_id", "left").dropDuplicates(["doc_id"])
     gone = (~F.col("first") & (F.col("n_words") >= WINDOW_WORDS)) | F.coalesce(F.col("n_removed") == F.col("n_words"), F.lit(False))
-    fate = rows.where(gone | F.col("left").isNotNull()).select(F.col("doc_id").alias("cut_id"), gone.alias("gone"), "left")
-    kept = docs.join(fate, docs["doc_id"] == fate["cut_id"], "left").where("gone is null or not gone")
-    return kept.withColumn("text", F.coalesce("left", "text")).select(*docs.columns)
+    fate = rows.where(gone | F.col("left").isNotNull()).select(F.col("doc_id").alias("__cut_id"), gone.alias("__gone"), F.col("left").alias("__left"))
+    kept = docs.join(fate, docs["doc_id"] == fate["__cut_id"], "left").where("__gone is null or not __gone")
+    return kept.withColumn("text", F.coalesce("__left", "text")).select(*docs.columns)
