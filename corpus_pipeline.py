@@ -23,7 +23,7 @@ def measured(docs: DataFrame) -> DataFrame:
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = jobs.quality_model(docs, read_table(spark, tables_dir, "labels"))
-    return quality.score_quality(docs, model, [*docs.columns]).where("predicted = 1").select(*docs.columns)
+    return quality.good_texts(docs, model)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
