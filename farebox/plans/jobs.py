@@ -290,6 +290,11 @@ def pickup_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.pickup_hour_profile(fact(read_sources(spark, tables_dir)))
 
 
+def fleet_peak_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most trips under way at once per service and day, to know how many taxis are needed."""
+    return R.fleet_peak_by_day(fact(read_sources(spark, tables_dir)))
+
+
 def fact_anomalies_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month and service: refunds, zero fares and distances, reversed times, bad totals."""
     return R.fact_anomalies_by_month(trips_with_surcharge(read_sources(spark, tables_dir)))

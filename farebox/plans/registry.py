@@ -44,6 +44,7 @@ QUERIES = {
         "monthly_backfill",
         "high_water_mark_losses",
         "pickup_hour_profile",
+        "fleet_peak_by_day",
         "fact_anomalies_by_month",
         "fact_partition_sizes",
     )

@@ -274,3 +274,32 @@ def zone_revenue_year_over_year(mart: DataFrame) -> DataFrame:
     change = (F.col("revenue") - F.col("revenue_year_before")).cast("decimal(38,3)")
     share = F.when(F.col("revenue_year_before") != 0, F.lit(100.0) * change.cast("double") / F.col("revenue_year_before").cast("double"))
     return found.select(*key, "revenue", "revenue_year_before", change.alias("revenue_change"), share.alias("revenue_change_pct"), "trips", "trips_year_before")
+
+
+def fleet_peak_by_day(fact: DataFrame) -> DataFrame:
+    """The most trips under way at once, per service and day with pickups, and since when.
+
+    A trip is under way from its pickup up to its dropoff, which doesn't count any more.
+    Trips without a dropoff after their pickup are left out.  Trips still under way at
+    midnight count for the new day: the changes of all earlier days add up to them, so
+    each day is counted on its own, from one row for each instant at which trips begin
+    or end.
+    """
+    trips = fact.where("dropoff_datetime > pickup_datetime")
+    change = lambda time, n: F.struct(F.col(time).alias("at"), F.lit(n).alias("change"), F.lit(max(n, 0)).alias("started"))
+    sums = [F.sum(c).alias(c) for c in ("change", "started")]
+    instants = trips.select("service_type", F.inline(F.array(change("pickup_datetime", 1), change("dropoff_datetime", -1)))).groupBy("service_type", "at").agg(*sums)
+    instants = instants.withColumn("pickup_date", F.to_date("at"))
+    earlier = Window.partitionBy("service_type").orderBy("pickup_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = instants.groupBy("service_type", "pickup_date").agg(F.sum("change").alias("change"))
+    midnights = days.select(
+        "service_type", F.col("pickup_date").cast(T.TimestampNTZType()).alias("at"),
+        F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("change"), F.lit(0).cast("long").alias("started"), "pickup_date",
+    )
+    changes = instants.unionByName(midnights).groupBy("service_type", "pickup_date", "at").agg(*sums)
+    so_far = Window.partitionBy("service_type", "pickup_date").orderBy("at")
+    under_way = changes.withColumn("trips", F.sum("change").over(so_far))
+    peaks = under_way.groupBy("service_type", "pickup_date").agg(
+        F.sum("started").alias("trips_started"), F.min(F.struct((-F.col("trips")).alias("fewest"), "at")).alias("peak")
+    )
+    return peaks.where("trips_started > 0").select("service_type", "pickup_date", "trips_started", (-F.col("peak.fewest")).alias("peak_trips"), F.col("peak.at").alias("peak_start"))

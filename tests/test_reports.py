@@ -135,3 +135,20 @@ def test_a_zone_that_lost_its_trips_is_compared_with_zero(spark):
         ("Left", month(2020), "Yellow", 1.0, None, None, None, 1, None),
     }
     assert ("Left", month(2019), "Green", 10.0, None, None, None, 4, None) in got and len(got) == 9
+
+
+def test_fleet_peak_counts_trips_from_the_day_before(spark):
+    at = lambda day, hour, minute=0: datetime(2019, 1, day, hour, minute)
+    rows = [
+        ("Green", at(1, 10), at(1, 11)), ("Green", at(1, 11), at(1, 12)),  # one begins as the other ends
+        ("Green", at(1, 23), at(2, 0)), ("Green", at(1, 23, 30), at(4, 1)), ("Green", at(1, 23, 40), at(2, 0, 10)),
+        ("Green", at(2, 5), at(2, 6)), ("Green", at(2, 5), at(2, 6)), ("Green", at(4, 2), at(4, 3)),
+        ("Green", at(5, 1), None), ("Green", at(5, 1), at(5, 1)), ("Yellow", at(1, 10), at(1, 10, 30)),
+    ]
+    fact = spark.createDataFrame(rows, "service_type string, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz")
+    assert table(reports.fleet_peak_by_day(fact)) == {
+        ("Green", date(2019, 1, 1), 5, 3, at(1, 23, 40)),
+        ("Green", date(2019, 1, 2), 2, 3, at(2, 5)),
+        ("Green", date(2019, 1, 4), 1, 1, at(4, 0)),
+        ("Yellow", date(2019, 1, 1), 1, 1, at(1, 10)),
+    }
