@@ -18,6 +18,7 @@ from farebox.operators.aggregate import high_water_mark, row_counts
 from farebox.operators.combine import union_common
 from farebox.plans import audits as A
 from farebox.plans import backfill as B
+from farebox.plans import history as H
 from farebox.plans import models as M
 from farebox.plans import reports as R
 from farebox.plans.build import build_models, payment_codes_ok
@@ -365,3 +366,9 @@ def high_water_mark_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source file: trips the month-by-month backfill loads and loses to the mark."""
     src = read_sources(spark, tables_dir)
     return B.high_water_mark_losses(src.green, src.yellow, src.payment_lookup)
+
+
+def revenue_restatement_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each month's revenue changed with every later month of source files."""
+    src = read_sources(spark, tables_dir)
+    return H.revenue_restatement_history(src.green, src.yellow, src.payment_lookup)

@@ -43,6 +43,7 @@ QUERIES = {
         "data_tests",
         "monthly_backfill",
         "high_water_mark_losses",
+        "revenue_restatement_history",
         "pickup_hour_profile",
         "fleet_peak_by_day",
         "fact_anomalies_by_month",

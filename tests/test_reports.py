@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from farebox.plans import audits, reports
+from farebox.plans import audits, jobs, reports
 from farebox.plans import models as M
+from farebox.plans.history import revenue_restatement_history
 from tests.fixtures import edge_sources
 
 JAN, FEB = date(2019, 1, 1), date(2019, 2, 1)
@@ -108,10 +111,6 @@ def test_where_raw_rows_go(src):
 
 
 def test_a_row_with_a_fractional_code_is_not_counted_as_loaded(spark, src, tmp_path):
-    from pyspark.sql import functions as F
-
-    from farebox.plans import jobs
-
     odd = src.green.withColumn("RatecodeID", F.when(F.col("fare_amount") == 3, 1.5).otherwise(F.col("RatecodeID")))
     for name, df in (("green_trips", odd), ("yellow_trips", src.yellow), ("taxi_zones", src.zones), ("payment_types", src.payments)):
         df.write.parquet(f"{tmp_path}/{name}.parquet")
@@ -152,3 +151,20 @@ def test_fleet_peak_counts_trips_from_the_day_before(spark):
         ("Green", date(2019, 1, 4), 1, 1, at(4, 0)),
         ("Yellow", date(2019, 1, 1), 1, 1, at(1, 10)),
     }
+
+
+def test_restated_revenue_equals_building_each_publication(spark, src):
+    green = lambda row, month: src.green.where(row).withColumn("source_file", F.lit(f"green_tripdata_2019-{month}.csv.gz"))
+    # Later files hold a worse and a better row of known trips, a late trip and an exact repeat.
+    rows = green("fare_amount in (99, 4.5)", "01").union(green("fare_amount = 10.5", "02")).union(green("fare_amount in (99, 4.5)", "03"))
+    late = src.yellow.withColumn("source_file", F.when(F.col("payment_type") == 2, "yellow_tripdata_2019-03.csv.gz").otherwise(F.col("source_file")))
+    rows, late = (spark.createDataFrame(df.collect(), df.schema) for df in (rows, late))
+    want, before = set(), {}
+    for month in ("01", "02", "03"):
+        early = F.substring_index("source_file", "-", -1) <= f"{month}.csv.gz"
+        fact = jobs.fact(replace(src, green=rows.where(early), yellow=late.where(early)))
+        now = {(r["service_type"], r["m"]): (r["n"], float(r["total"])) for r in fact.groupBy("service_type", F.trunc("pickup_datetime", "month").alias("m")).agg(F.count("*").alias("n"), F.sum("total_amount").alias("total")).collect()}
+        want |= {(*k, date(2019, int(month), 1), n, total, round(total - before[k][1], 3) if k in before else None) for k, (n, total) in now.items() if before.get(k) != (n, total)}
+        before = now
+    assert len(want) == 5
+    assert table(revenue_restatement_history(rows, late, src.payment_lookup)) == want
