@@ -163,14 +163,10 @@ def source_freshness(green: DataFrame, yellow: DataFrame, as_of: datetime) -> Da
 
 def zone_relationship_orphans(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """Fact rows whose pickup or dropoff zone id is missing from the zone dimension."""
-    out = None
-    for role in ("pickup", "dropoff"):
-        col = f"{role}_location_id"
-        orphans = relationships(fact, col, zones, "location_id").select(
-            "trip_id", F.lit(role).alias("role"), F.col(col).alias("location_id")
-        )
-        out = orphans if out is None else out.unionByName(orphans)
-    return out
+    roles = [F.struct(F.lit(r).alias("role"), F.col(f"{r}_location_id").alias("location_id")) for r in ("pickup", "dropoff")]
+    # Both roles come from one pass, so the fact is built once.
+    ids = fact.select("trip_id", F.inline(F.array(*roles)))
+    return relationships(ids, "location_id", zones, "location_id")
 
 
 def unmapped_codes(fact: DataFrame, payments: DataFrame, zones: DataFrame) -> DataFrame:
