@@ -5,13 +5,14 @@ only some buckets of keys within them.  What is about to replace stored rows is
 written in full beside the table and noted in a small file, so a change that stops
 half-way is completed by the next one, whichever that is, and nothing old comes back.
 The note also holds the table's columns, so no reader has to open every file to learn
-them.  One writer at a time is assumed.
+them, and the months that lost all their rows, whose old files no reader opens any more.
+One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,9 +48,11 @@ class StoredTable:
         text = read_text(self.spark, self.note) if file_exists(self.spark, self.note) else ""
         return json.loads(text) if text else {}
 
-    def _put_note(self, state: str, schema: T.StructType) -> None:
+    def _put_note(self, state: str, schema: T.StructType, emptied: Iterable[str] = (), emptied_after: Iterable[str] = ()) -> None:
+        """Note the state, the columns, and the parts without rows: now, and once the change under way is complete."""
         data = [f for f in schema.fields if f.name not in (MONTH, BUCKET)]
-        write_text(self.spark, self.note, json.dumps({"state": state, "buckets": self.buckets, "schema": T.StructType(data).jsonValue()}))
+        note = {"state": state, "buckets": self.buckets, "schema": T.StructType(data).jsonValue()}
+        write_text(self.spark, self.note, json.dumps(note | {"emptied": sorted(emptied), "emptied_after": sorted(emptied_after)}))
 
     def _parts(self) -> list[str]:
         return [MONTH] if self.buckets == 1 else [MONTH, BUCKET]
@@ -83,7 +86,7 @@ class StoredTable:
             self._write(self.spark.createDataFrame([], schema), WHOLE)
         else:
             self._write(self.spark.read.schema(schema).parquet(self.pending), noted["state"])
-        self._put_note(READY, schema)
+        self._put_note(READY, schema, noted.get("emptied_after", ()))
 
     # ------------------------------------------------------------ reading
 
@@ -93,7 +96,8 @@ class StoredTable:
         if not noted:
             return self.spark.read.option("mergeSchema", "true").parquet(self.path)
         schema = T.StructType.fromJson(noted["schema"]).add(MONTH, "date")
-        return self.spark.read.schema(schema if self.buckets == 1 else schema.add(BUCKET, T.IntegerType())).parquet(self.path)
+        df = self.spark.read.schema(schema if self.buckets == 1 else schema.add(BUCKET, T.IntegerType())).parquet(self.path)
+        return df.where(~self._part_name().isin(noted["emptied"])) if noted.get("emptied") else df
 
     def read(self) -> DataFrame:
         """The table's rows; ``columns`` first, then any added later."""
@@ -118,23 +122,36 @@ class StoredTable:
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
 
+    def _with_parts(self, df: DataFrame) -> DataFrame:
+        out = df.withColumn(MONTH, month_date(self.time_column))
+        return out if self.buckets == 1 else out.withColumn(BUCKET, self._bucket())
+
+    def _part_name(self) -> Column:
+        """Month and bucket as text; a filter on it uses folder names alone, so other parts are not read."""
+        return F.concat_ws(":", F.coalesce(F.col(MONTH).cast("string"), F.lit("-")), *self._parts()[1:])
+
+    def _part_names(self, df: DataFrame) -> set[str]:
+        return {r[0] for r in df.select(self._part_name()).distinct().collect()}
+
     def _write(self, df: DataFrame, scope: str) -> None:
         """Write rows to their months; all of the table, or only the parts that ``df`` has, is replaced.
 
         Rebalancing lets each task write few months, and splits a hot one over several.
         """
-        out = df.withColumn(MONTH, month_date(self.time_column))
-        if self.buckets > 1:
-            out = out.withColumn(BUCKET, self._bucket())
         mode = "static" if scope == WHOLE else "dynamic"
-        out.hint("rebalance", *self._parts()).write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*self._parts()).parquet(self.path)
+        self._with_parts(df).hint("rebalance", *self._parts()).write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*self._parts()).parquet(self.path)
 
-    def _swap_in(self, rows: DataFrame, scope: str) -> None:
+    def _swap_in(self, rows: DataFrame, scope: str, given_up: Iterable[str] = ()) -> None:
+        """Write ``rows`` over what they replace; parts ``given_up`` that get no rows are empty from now on."""
         rows.write.mode("overwrite").parquet(self.pending)
         copy = self.spark.read.schema(rows.schema).parquet(self.pending)
-        self._put_note(scope, rows.schema)
+        before = set(self._noted().get("emptied", ()))
+        after = before.union(given_up) if scope == MONTHS else set()
+        if after:
+            after -= self._part_names(self._with_parts(copy))
+        self._put_note(scope, rows.schema, before | after, after)
         self._write(copy, scope)
-        self._put_note(READY, rows.schema)
+        self._put_note(READY, rows.schema, after)
         self.spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(self.pending)
 
     def replace(self, rows: DataFrame) -> None:
@@ -174,10 +191,23 @@ class StoredTable:
             self._swap_in(merged.select(*first, *[c for c in merged.columns if c not in first]), MONTHS)
         return months
 
+    def replace_months(self, rows: DataFrame, months: list) -> None:
+        """Make ``rows``, all of them of ``months``, everything that the table holds of these months.
+
+        A month without any among them is emptied.  Columns that ``rows`` lack become NULL.
+        """
+        self.finish_interrupted()
+        if not months:
+            return
+        if not self.exists():
+            self.replace(rows)
+            return
+        held = self._part_names(self.stored().where(in_months(months)))
+        self._swap_in(self.read().limit(0).unionByName(rows, allowMissingColumns=True), MONTHS, held)
+
     def _in_parts(self, parts: list) -> Column:
-        """Whether a stored row lies in one of the parts; it uses folder names alone, so other parts are not read."""
-        part = F.concat_ws(":", F.coalesce(F.col(MONTH).cast("string"), F.lit("-")), BUCKET)
-        return part.isin([f"{p['month'] or '-'}:{p['bucket']}" for p in parts])
+        """Whether a stored row lies in one of the parts."""
+        return self._part_name().isin([f"{p['month'] or '-'}:{p['bucket']}" for p in parts])
 
 
 def in_months(months: list) -> Column:

@@ -149,6 +149,14 @@ def dim_zones(zone_lookup: DataFrame) -> DataFrame:
     )
 
 
+def with_zone_names(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Name the pickup and dropoff zone of each trip; names that it already has are replaced."""
+    for role in ("pickup", "dropoff"):
+        named = {f"{role}_borough": "borough", f"{role}_zone": "zone"}
+        trips = join_dimension(trips.drop(*named), zones, f"{role}_location_id", "location_id", named)
+    return trips
+
+
 def enrich_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add pickup and dropoff zone names and the trip duration, in contract order."""
     return enrich_trips_with(trips, zones)
@@ -156,15 +164,7 @@ def enrich_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def enrich_trips_with(trips: DataFrame, zones: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """``enrich_trips``, carrying the ``extra`` columns after the contract ones."""
-    with_pickup = join_dimension(
-        trips, zones, "pickup_location_id", "location_id",
-        {"pickup_borough": "borough", "pickup_zone": "zone"},
-    )
-    with_both = join_dimension(
-        with_pickup, zones, "dropoff_location_id", "location_id",
-        {"dropoff_borough": "borough", "dropoff_zone": "zone"},
-    )
-    out = with_both.withColumn(
+    out = with_zone_names(trips, zones).withColumn(
         "trip_duration_minutes", duration_minutes("pickup_datetime", "dropoff_datetime")
     )
     return out.select(*S.FACT_CONTRACT.fieldNames(), *extra)

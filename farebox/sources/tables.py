@@ -81,6 +81,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def add_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file under a free name; whoever finds it finds it complete."""
+    folder, _, name = path.rpartition("/")
+    own = f"{folder}/_{name}-{uuid.uuid4().hex}"
+    write_text(spark, own, text)
+    store, target = _located(spark, path)
+    if store.exists(target) or not store.rename(_located(spark, own)[1], target):
+        raise FileExistsError(path)
+
+
 def write_one_file(df: DataFrame, path: str) -> None:
     """Write ``df`` as one Parquet file with exactly this name, which must be free.
 
