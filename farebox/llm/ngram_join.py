@@ -13,7 +13,8 @@ compared with the set whose tokens are the most frequent, as a rule the text tha
 others were made from.  All pairs are only formed between sets that are still apart
 after that.  There each set brings a parity bitmap of its tokens: two bitmaps differ in
 no more bits than the sets do in tokens, so members that have drifted too far from each
-other are told apart without a look at their tokens.  No link is lost.
+other are told apart without a look at their tokens.  Two sets that share many prefix
+tokens meet at the first of each run of them, not at every one.  No link is lost.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ PERCENT = 80
 #: number only changes how many candidates there are, never the result.
 FREQUENT_TOKENS = 100_000
 ORDERS = (0x5851F42D4C957F2D, 0x14057B7EF767814F)
+#: How many prefix tokens before the one at hand tell whether two sets have met already.
+#: The number only changes how often a pair is formed, never the result.
+LOOK_BACK = 4
 #: 64-bit columns that hold a set's parity bitmap.
 BITMAP = ("bits_0", "bits_1", "bits_2", "bits_3")
 
@@ -200,14 +204,18 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     roots = components(links)
 
     grouped = ordered.join(roots, ordered["set"] == roots["node"], "left").withColumn("root", F.coalesce("root", "set"))
-    held = grouped.select(F.struct("n", "set", "root", *BITMAP).alias("a"), F.posexplode("one").alias("place", "token"))
+    held = grouped.select(F.struct("n", "set", "root", *BITMAP).alias("a"), "one", F.posexplode("one").alias("place", "token"))
+    before = F.slice("one", F.greatest(F.col("place") - LOOK_BACK, F.lit(0)) + 1, F.least("place", F.lit(LOOK_BACK)))
+    held = held.select("a", "place", "token", before.alias("before"))
     apart = held.groupBy("token").agg(F.min("a.root").alias("low"), F.max("a.root").alias("high")).where("low < high").select("token")
     held = held.join(apart, "token")
     # Of a similar pair, the smaller set has a common token in its first ninth already.
     early = F.col("place") <= F.floor(F.col("a.n") * (100 - PERCENT) / (100 + PERCENT))
-    smaller = held.where(early).select("token", F.col("a").alias("b"))
+    smaller = held.where(early).select("token", F.col("a").alias("b"), F.col("before").alias("before_b"))
     in_order = (F.col("b.n") < F.col("a.n")) | ((F.col("b.n") == F.col("a.n")) & (F.col("b.set") < F.col("a.set")))
-    pairs = held.join(smaller, "token").where(in_order & (F.col("a.root") != F.col("b.root")) & may_link("a", "b"))
+    # A common token before this one comes before it in both sets, so the pair is formed there.
+    first_meeting = ~F.arrays_overlap("before", "before_b")
+    pairs = held.join(smaller, "token").where(in_order & (F.col("a.root") != F.col("b.root")) & may_link("a", "b") & first_meeting)
     passed = in_second_order(pairs.select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct(), ordered)
     more = stored(verified(passed, full), "late-links")
     if more.take(1):
