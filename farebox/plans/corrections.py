@@ -21,7 +21,7 @@ from farebox.plans import models as M
 from farebox.plans.inputs import Sources
 from farebox.plans.repair import differing_months
 from farebox.sources.raw_load import load_green
-from farebox.sources.tables import file_exists, read_text, store, write_text
+from farebox.sources.tables import file_exists, parquet_writer, read_text, several_open_files, store, write_text
 
 MART_KEY = ("pickup_zone", "revenue_month", "service_type")
 ZONE_NAMES = ("pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone")
@@ -82,7 +82,8 @@ def published_changes(changes: DataFrame) -> DataFrame:
 
 def store_raw(rows: DataFrame, path: str) -> None:
     """Write raw rows by source file; the files that ``rows`` come from are replaced, others stay."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(path)
+    with several_open_files(rows.sparkSession):
+        parquet_writer(rows).option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(path)
 
 
 def reload_file(raw_dir: str, service: str, reissue: DataFrame, lookups: Sources, fact: StoredTable, mart: StoredTable, work_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from farebox.plans import jobs
 from farebox.plans import models as M
 from farebox.plans.backfill import incremental_load
 from farebox.plans.fact_store import fact_table, read_fact, upsert_fact, write_fact
+from farebox.sources.tables import OPEN_FILES, several_open_files
 from tests.fixtures import edge_sources
 
 
@@ -170,3 +171,16 @@ def test_rows_without_a_pickup_month_survive_a_merge(spark, fact):
     n = read_fact(spark, path).count()
     upsert_fact(spark, path, timeless.limit(1).withColumn("trip_id", F.lit("new")))
     assert read_fact(spark, path).count() == n + 1
+
+
+def test_rows_are_stored_where_they_are(spark, tmp_path):
+    """Neither a shuffle nor a sort comes between the rows and their months' files."""
+    rows = spark.range(0, 400, 1, 4).selectExpr("id as trip_id", "timestamp_ntz'2019-01-01' + make_dt_interval(id % 50) as at")
+    table = StoredTable(spark, f"{tmp_path}/trips", "trip_id", "at")
+    table.replace(rows)
+    files = table.stored().select("pickup_month", "_metadata.file_name").distinct()
+    assert sorted(r["count"] for r in files.groupBy("pickup_month").count().collect()) == [4, 4]
+    assert table.read().exceptAll(rows).count() == 0 and table.read().count() == 400
+    with several_open_files(spark):
+        assert spark.conf.get(OPEN_FILES) == "64"
+    assert spark.conf.get(OPEN_FILES) == "0"
