@@ -40,6 +40,17 @@ def test_stream_fact_equals_batch_fact_whatever_the_order(spark):
     assert sorted(map(tuple, mart.select(*expected.columns).collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_merged_trips_are_compared_without_their_hashes(spark):
+    class Fact:
+        merge = staticmethod(lambda batch, combine: combine(batch, batch))
+
+    fact = jobs.fact(edge_sources(spark))
+    merged = trips.merge_survivors(Fact, fact)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(vendor_id" in plan and "hashpartitioning(trip_id" not in plan
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, fact.collect()))
+
+
 def test_a_silent_source_is_told_without_new_rows(spark):
     root = tempfile.mkdtemp(prefix="silent-")
     os.makedirs(f"{root}/green")
