@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from farebox import schemas as S
 from farebox.plans.build import build_models, open_views
 from farebox.plans.fact_store import fact_table, read_fact, write_fact
-from farebox.plans.repair import repair_fact
+from farebox.plans.repair import changed_trips, repair_fact
 from tests.fixtures import edge_sources
 
 
@@ -54,3 +54,11 @@ def test_repair_adds_and_replaces_what_differs_and_then_rests(spark, fact, tmp_p
     files = set(glob.glob(f"{path}/*/*.parquet"))
     assert repair_fact(fact_table(spark, path), fact, f"{tmp_path}/changes-2").collect() == []
     assert set(glob.glob(f"{path}/*/*.parquet")) == files
+
+
+def test_a_repair_moves_only_ids_and_hashes_of_stored_trips(spark, fact):
+    stored = fact.withColumn("tip_amount", F.when(F.col("vendor_id") != 1, F.col("tip_amount")))
+    changes = changed_trips(stored, fact)
+    right = changes._jdf.queryExecution().optimizedPlan().toString().split("old_id")[1]
+    assert "struct(trip_id" not in right and "xxhash64" in right
+    assert {r["change"] for r in changes.collect()} == {"replaced"} and changes.count() == fact.where("vendor_id = 1 and tip_amount is not null").count()
