@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from farebox import schemas as S
 from farebox.functions.casts import money, whole_int_or_null
 from farebox.functions.times import duration_minutes, ns_to_timestamp, parse_timestamp_text
-from farebox.operators.dedup import keep_first
+from farebox.operators import dedup
+from farebox.operators.dedup import keep_first, keep_first_in_place
 from farebox.operators.quality import (
     Check,
     ContractError,
@@ -170,3 +171,16 @@ def test_wall_clock_times_ignore_the_session_time_zone(spark):
         assert row["d"] == 62
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+@pytest.mark.parametrize("few", [100, 1])
+def test_only_rows_that_share_a_key_are_moved(spark, monkeypatch, few):
+    monkeypatch.setattr(dedup, "FEW_KEYS", few)
+    rows = [(k, t, "x" * k) for k, t in [(1, 5), (1, None), (1, 3), (2, 1), (3, 9), (3, 9), (4, None)]] + [(None, 2, "a"), (None, 1, "b")]
+    df = spark.createDataFrame(rows, "k int, t int, v string")
+    got = keep_first_in_place(df, ["k"], ["t"])
+    assert sorted(map(str, got.collect())) == sorted(map(str, keep_first(df, ["k"], ["t"]).collect()))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert ("LeftAnti" in plan) == (few == 100)
+    single = df.where("k in (2, 4)")
+    assert "Exchange" not in keep_first_in_place(single, ["k"], ["t"])._jdf.queryExecution().executedPlan().toString()
