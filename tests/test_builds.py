@@ -10,8 +10,10 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from farebox import schemas as S
+from farebox.plans import jobs
 from farebox.plans.build import build_models, open_views
 from farebox.plans.fact_store import fact_table, read_fact, write_fact
+from farebox.plans.models import trips_deduplicated
 from farebox.plans.repair import changed_trips, repair_fact
 from tests.fixtures import edge_sources
 
@@ -62,3 +64,12 @@ def test_a_repair_moves_only_ids_and_hashes_of_stored_trips(spark, fact):
     right = changes._jdf.queryExecution().optimizedPlan().toString().split("old_id")[1]
     assert "struct(trip_id" not in right and "xxhash64" in right
     assert {r["change"] for r in changes.collect()} == {"replaced"} and changes.count() == fact.where("vendor_id = 1 and tip_amount is not null").count()
+
+
+def test_a_build_moves_only_trips_that_share_a_key(spark):
+    src = edge_sources(spark)
+    rows = jobs.unioned(src).persist()
+    whole, in_place = (trips_deduplicated(rows, src.payment_lookup, in_place=x) for x in (False, True))
+    assert sorted(map(str, in_place.collect())) == sorted(map(str, whole.collect()))
+    assert "LeftAnti" in in_place._jdf.queryExecution().executedPlan().toString()
+    rows.unpersist()
