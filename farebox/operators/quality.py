@@ -24,9 +24,14 @@ def not_null(df: DataFrame, column: str) -> DataFrame:
 
 
 def unique(df: DataFrame, column: str) -> DataFrame:
-    """One row per non-NULL value that occurs twice or more, with its count."""
+    """One row per non-NULL value that occurs twice or more, with its count.
+
+    Values are moved only if two of them have the same hash, which is rare where all differ.
+    """
+    known = df.where(F.col(column).isNotNull())
+    alike = known.groupBy(F.xxhash64(column).alias("hash")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     return (
-        df.where(F.col(column).isNotNull())
+        known.where(alike.exists())
         .groupBy(column)
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 1)

@@ -184,3 +184,11 @@ def test_only_rows_that_share_a_key_are_moved(spark, monkeypatch, few):
     assert ("LeftAnti" in plan) == (few == 100)
     single = df.where("k in (2, 4)")
     assert "Exchange" not in keep_first_in_place(single, ["k"], ["t"])._jdf.queryExecution().executedPlan().toString()
+
+
+def test_unique_finds_repeats_and_moves_no_values_without_them(spark):
+    df = spark.createDataFrame([("a",), ("b",), ("a",), (None,), (None,)], "k string")
+    assert [tuple(r) for r in unique(df, "k").collect()] == [("a", 2)]
+    single = unique(df.where("k = 'b' or k is null"), "k")
+    assert single.collect() == []
+    assert "xxhash64" in single._jdf.queryExecution().executedPlan().toString()
